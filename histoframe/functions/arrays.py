@@ -32,5 +32,5 @@ def smoothed_loss(p: Column, label: Column, k: Column, eps: float = 0.05,
     """
     logs = F.transform(p, lambda x: F.ln(F.greatest(x, F.lit(floor))))
     total = F.aggregate(logs, F.lit(0.0), lambda acc, x: acc + x)
-    log_y = F.element_at(logs, (label + 1).cast("int"))
+    log_y = F.try_element_at(logs, (label + 1).cast("int"))
     return -(1 - eps) * log_y - (F.lit(eps) / k) * total
