@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and streaming progress below it, so the
     folder must be visible to every executor (HDFS, object store or a shared
-    mount). It is read from the session and never invented here.
+    mount). It is read from the session; only a local-mode session without
+    one gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,8 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # A single-machine session has no shared storage to name: use a fresh
+        # local folder, which every task of that session can see.
+        root = tempfile.mkdtemp(prefix="histoframe-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
