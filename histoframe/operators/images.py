@@ -271,5 +271,6 @@ def standardise(features: DataFrame, keep: list[str] | None = None,
     scale = np.where(std == 0, 1.0, std)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in features.select(*keep).schema.fields) + ", z array<double>"
-    return features.select(*keep, "features").mapInArrow(
+    cols = keep if "features" in keep else [*keep, "features"]
+    return features.select(*cols).mapInArrow(
         lambda it: _standardise_batches(it, mean, scale, keep), schema)
