@@ -20,6 +20,7 @@ from ..operators import models as MD
 from ..operators import networks as N
 from ..operators import scores as S
 from ..operators import splits as SP
+from ..operators.features import stored
 from ..session import run_folder
 from .common import assignment, merged_labels
 from .images import features
@@ -157,7 +158,7 @@ def cnn_scoring(spark: SparkSession, root: str, task: str = "multiclass", layers
     f, stats, tensors, weights, label = _task_tensors(spark, root, task)
     body = layers or N.conv_layers(seed)
     emb = N.conv_embed(tensors.select("instance_id", "split", "label", "tensor"), body, 27)
-    emb = MD.stored(emb, "cnn-embedding") if hasattr(MD, "stored") else emb
+    emb = stored(emb, "cnn-embedding")
     out = run_folder(spark, "cnn-head")
     head = emb.withColumnRenamed("embedding", "tensor")
     N.train_network(head, task, "cnn-head", out, weights, hidden=(), seed=seed)
@@ -252,5 +253,5 @@ def ensemble_assembly(spark: SparkSession, root: str) -> DataFrame:
     scores = parts[0].select(*cols)
     for p in parts[1:]:
         scores = scores.unionByName(p.select(*cols))
-    scores = MD.stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
+    scores = stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
     return S.soft_vote(S.current_scores(scores)).select(*OUTPUT)

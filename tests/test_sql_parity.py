@@ -8,7 +8,7 @@ import pytest
 
 from conftest import as_rows, duck
 
-MODULES = ["labels", "splits", "evaluation", "history", "images"]
+MODULES = ["labels", "splits", "evaluation", "history", "streams"]
 
 
 def _cases():
