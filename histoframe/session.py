@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "histoframe",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
     """Create (or reuse) a session tuned for these jobs.
 
     On a cluster, leave ``master`` to the launcher and raise
@@ -29,6 +30,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
