@@ -137,12 +137,18 @@ def target_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_evaluation(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Run the whole evaluation and write every table below ``out``.
+    """Run the whole evaluation of a folder's score table and write every table below ``out``."""
+    return evaluate_scores(read_table(spark, root, "model_scores"),
+                           read_table(spark, root, "task_targets"), out)
+
+
+def evaluate_scores(scores: DataFrame, task_targets: DataFrame, out: str) -> DataFrame:
+    """Evaluate a score table and write every table below ``out``; returns the scorecard.
 
     The current-score table is written first and re-read, so each later
     table starts from stored data instead of recomputing the upsert.
     """
-    scores = read_table(spark, root, "model_scores")
+    spark = scores.sparkSession
     S.quarantine_scores(scores).write.mode("overwrite").parquet(f"{out}/score_quarantine")
     S.current_scores(scores).write.mode("overwrite").partitionBy("task").parquet(
         f"{out}/current_scores")
@@ -168,7 +174,7 @@ def write_evaluation(spark: SparkSession, root: str, out: str) -> DataFrame:
     M.tuned_operating_point(spark.read.parquet(f"{out}/threshold_sweep"),
                             rows.where(F.col("split") == "test")) \
         .write.mode("overwrite").parquet(f"{out}/operating_point")
-    targets = literal_map(read_table(spark, root, "task_targets"), "task", "target")
+    targets = literal_map(task_targets, "task", "target")
     M.scorecard(final_figures(cur), targets).write.mode("overwrite").parquet(f"{out}/scorecard")
     return spark.read.parquet(f"{out}/scorecard")
 

@@ -226,23 +226,36 @@ def score_cells(spark: SparkSession, root: str, families=("logreg",),
     return out.withColumn("scored_at", F.lit(now).cast("timestamp"))
 
 
-def ensemble_assembly(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the members per task and combine them by equal-weight soft vote.
-
-    Binary: RBF SVM, boosted trees and a small network. Multiclass: the best
-    classical family of the hold-out search and two networks (the dense
-    image network and the conv-feature head).
+def member_scores(spark: SparkSession, root: str, inp: DataFrame | None = None,
+                  winners: dict | None = None, trials: DataFrame | None = None) -> DataFrame:
+    """Score table of the ensemble members for 'val' and 'test' cells.
+
+    Binary: RBF SVM, boosted trees and the small dense network. Multiclass:
+    the best classical family of the hold-out search (fitted models are
+    reused when ``winners`` is given), the dense network and the conv
+    network's head.
     """
-    inp = inputs(spark, root)
+    inp = inp if inp is not None else inputs(spark, root)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     cols = ["instance_id", "patient_id", "source", "split", "task", "model", "label",
             "probability"]
-    parts = [MD.classify(inp, "svm_rbf", tasks=("binary",)).withColumn("model", F.lit("svm_rbf")),
-             MD.classify(inp, "grad_boost", tasks=("binary",)).withColumn("model",
-                                                                         F.lit("grad_boost"))]
-    trials, winners = MD.tune(inp, tasks=("multiclass",))
-    best = trials.where("is_best").orderBy(F.col("val_f1").desc(), "model").first()["model"]
-    parts.append(MD.classify(inp, best, tasks=("multiclass",)).withColumn("model", F.lit(best)))
+
+    def scored(family: str, task: str) -> DataFrame:
+        standardised = MD.FAMILIES[family][3]
+        rows = MD.task_rows(inp, task, "z" if standardised else "features").where(
+            F.col("split").isin("val", "test"))
+        if winners is not None and (task, family) in winners:
+            out = MD.score_split(winners[(task, family)], rows, task)
+        else:
+            out = MD.classify(inp, family, tasks=(task,))
+        return out.withColumn("model", F.lit(family))
+
+    parts = [scored("svm_rbf", "binary"), scored("grad_boost", "binary")]
+    if trials is None:
+        trials, winners = MD.tune(inp, tasks=("multiclass",))
+    best = trials.where("is_best AND task = 'multiclass'").orderBy(
+        F.col("val_f1").desc(), "model").first()["model"]
+    parts.append(scored(best, "multiclass"))
     ctx = inp.select("instance_id", "patient_id", "source")
     for task in ("binary", "multiclass"):
         parts.append(network_scores(spark, root, task, run_folder(spark, f"net-{task}"),
@@ -253,5 +266,9 @@ def ensemble_assembly(spark: SparkSession, root: str) -> DataFrame:
     scores = parts[0].select(*cols)
     for p in parts[1:]:
         scores = scores.unionByName(p.select(*cols))
-    scores = stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
-    return S.soft_vote(S.current_scores(scores)).select(*OUTPUT)
+    return stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
+
+
+def ensemble_assembly(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the members per task and combine them by equal-weight soft vote."""
+    return S.soft_vote(S.current_scores(member_scores(spark, root))).select(*OUTPUT)
