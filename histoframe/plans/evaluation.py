@@ -232,6 +232,18 @@ GROUP BY ALL"""
 
 SCORE_UPSERT_SQL = f"WITH {CURRENT_CTE}\nSELECT * FROM cur"
 
+SCORE_QUARANTINE_SQL = """
+SELECT DISTINCT *,
+       CASE WHEN task NOT IN ('binary', 'multiclass') THEN 'unknown_task'
+            WHEN probability IS NULL THEN 'null_probability'
+            WHEN len(probability) <> CASE task WHEN 'binary' THEN 2 ELSE 4 END THEN 'wrong_length'
+            ELSE 'null_or_nan_value' END AS reason
+FROM model_scores
+WHERE NOT coalesce(probability IS NOT NULL
+    AND len(probability) = CASE task WHEN 'binary' THEN 2 WHEN 'multiclass' THEN 4 END
+    AND list_count(probability) = len(probability)
+    AND NOT list_bool_or(list_transform(probability, lambda x: isnan(x))), false)"""
+
 PREDICTION_TABLE_SQL = f"""WITH {CURRENT_CTE}
 SELECT instance_id, patient_id, source, split, task, model, label, prediction,
        prediction = label AS correct FROM cur"""
