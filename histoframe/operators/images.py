@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -130,18 +130,21 @@ def upscale_bilinear(images: DataFrame, size: int = UPSCALED) -> DataFrame:
 def feature_table(merged: DataFrame, images: DataFrame, assignment: DataFrame) -> DataFrame:
     """Each labelled cell with its decoded pixels, labels and split.
 
-    Labels are matched to a file by exact image name (the smallest path
-    wins if two folders hold the same name), on narrow columns first, so
-    the wide pixel rows are shuffled once, by path.
+    Labels are matched to a file by exact image name; if two folders hold
+    the same name, the smallest path wins. The narrow label side is joined
+    to the decoded images once, so each file is decoded once; the window
+    that picks one file per cell is keyed by (image_name, instance_id), which
+    a sort-merge join on image_name already satisfies without a new shuffle.
     """
-    names = images.select("image_name", "path").groupBy("image_name").agg(
-        F.min("path").alias("path"))
-    cells = (merged.join(names, "image_name").join(assignment, "patient_id")
-             .select("instance_id", "patient_id", "source", "split", "cell_type",
-                     "is_cancerous", "path"))
-    return cells.join(images.select("path", "resized", F.col("pixels").alias("features")),
-                      "path").select("instance_id", "patient_id", "source", "split", "cell_type",
-                                     "is_cancerous", "resized", "features")
+    cells = merged.join(assignment, "patient_id").select(
+        "instance_id", "patient_id", "source", "split", "cell_type", "is_cancerous",
+        "image_name")
+    pix = images.select("image_name", "path", "resized", F.col("pixels").alias("features"))
+    first = Window.partitionBy("image_name", "instance_id").orderBy("path")
+    return (cells.join(pix, "image_name")
+            .withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+            .select("instance_id", "patient_id", "source", "split", "cell_type",
+                    "is_cancerous", "resized", "features"))
 
 
 def stack_tasks(features: DataFrame) -> DataFrame:
