@@ -53,7 +53,7 @@ def covariance(rows: DataFrame, col: str = "features") -> tuple[np.ndarray, np.n
     Pass 1 takes the means with ``Summarizer``; pass 2 has each task add up
     its centred Gram matrix and emit it row by row, and Spark sums the
     rows by index. Memory and traffic scale with d x d per task, never
-    with the number of rows.
+    with the number of rows; tasks are capped at the cluster's cores.
     """
     ship_package(rows.sparkSession)
     vec = array_to_vector(F.col(col))
@@ -61,7 +61,13 @@ def covariance(rows: DataFrame, col: str = "features") -> tuple[np.ndarray, np.n
     mean = s["mean"].toArray()
     n = int(s["count"])
     width = len(mean)
-    parts = rows.select(F.col(col).alias("features")).mapInArrow(
+    # each task emits one d x d partial sum, so use as many tasks as there
+    # are cores (coalesce, no shuffle) rather than one per input split
+    cores = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    src = rows.select(F.col(col).alias("features"))
+    if src.rdd.getNumPartitions() > cores:
+        src = src.coalesce(cores)
+    parts = src.mapInArrow(
         lambda it: _gram_batches(it, mean, width), "i int, row array<double>")
     summed = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("row")).alias("r")).collect()
     gram = np.zeros((width, width))
