@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.arrays import argmax
 from ..session import run_folder, ship_package
 from .features import stored
-from .metrics import macro_metrics
 
 CHUNK = 1 << 16
 
@@ -236,7 +235,13 @@ def cosine_rate(base: float, epoch: int, epochs: int) -> float:
 
 
 def _epoch_figures(pred: DataFrame, k: int, eps: float, weights) -> dict:
-    """Loss, accuracy and macro-F1 per split from prediction rows (label y)."""
+    """Loss, accuracy and macro-F1 per split from prediction rows (label y).
+
+    One pass: the rows are reduced to a (split, label, prediction) table of
+    counts and loss sums, at most splits x k x k rows, from which every
+    figure follows. Macro-F1 averages 2*tp / (support + predicted) over the
+    classes seen in truth or prediction.
+    """
     wmap = F.create_map(*[x for i, w in enumerate(weights) for x in (F.lit(i), F.lit(float(w)))])
     p = F.col("probability")
     logs = F.transform(p, lambda q: F.ln(F.greatest(q, F.lit(1e-12))))
@@ -244,13 +249,26 @@ def _epoch_figures(pred: DataFrame, k: int, eps: float, weights) -> dict:
     wlogs = F.aggregate(F.zip_with(logs, F.array(*[F.lit(float(w)) for w in weights]),
                                    lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     row_loss = -(1 - eps) * wy * F.element_at(logs, F.col("label") + 1) - (eps / k) * wlogs
-    rows = pred.withColumn("prediction", argmax(p)).withColumn("model", F.lit("net")) \
-        .withColumn("task", F.lit("t"))
-    loss = rows.groupBy("split").agg((F.sum(row_loss) / F.sum(wy)).alias("loss")).collect()
-    m = macro_metrics(rows, ["split"]).collect()
-    out = {r["split"]: {"loss": r["loss"]} for r in loss}
-    for r in m:
-        out[r["split"]].update(acc=r["accuracy"], f1=r["f1_macro"])
+    cells = pred.withColumn("prediction", argmax(p)).groupBy("split", "label", "prediction").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_loss).alias("loss"), F.sum(wy).alias("w")) \
+        .collect()
+    out: dict = {}
+    for split in {r["split"] for r in cells}:
+        rows = [r for r in cells if r["split"] == split]
+        n = sum(r["n"] for r in rows)
+        tp = {c: 0 for c in range(k)}
+        support = dict(tp)
+        predicted = dict(tp)
+        for r in rows:
+            support[r["label"]] = support.get(r["label"], 0) + r["n"]
+            predicted[r["prediction"]] = predicted.get(r["prediction"], 0) + r["n"]
+            if r["label"] == r["prediction"]:
+                tp[r["label"]] = tp.get(r["label"], 0) + r["n"]
+        seen = [c for c in support if support[c] + predicted.get(c, 0) > 0]
+        f1 = sum(2 * tp.get(c, 0) / (support[c] + predicted.get(c, 0)) for c in seen) / len(seen)
+        w = sum(r["w"] for r in rows)
+        out[split] = {"loss": sum(r["loss"] for r in rows) / w if w else None,
+                      "acc": sum(tp.values()) / n, "f1": f1}
     return out
 
 
