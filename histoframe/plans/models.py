@@ -7,6 +7,7 @@ of the shared checkpoint root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import numpy as np
@@ -113,9 +114,14 @@ def _peaks(log: DataFrame) -> dict:
 
 
 def lr_sweep(spark: SparkSession, root: str, rates=(1e-2, 1e-3, 1e-4)) -> DataFrame:
-    """Retrain at three learning rates from one seed; flag the best peak val F1."""
-    rows = [(lr, *_peaks(network_run(spark, root, "multiclass", lr=lr)).values())
-            for lr in rates]
+    """Retrain at three learning rates from one seed; flag the best peak val F1.
+
+    The runs are independent, so they train as concurrent Spark jobs.
+    """
+    with ThreadPoolExecutor(max_workers=len(rates)) as pool:
+        peaks = list(pool.map(
+            lambda lr: _peaks(network_run(spark, root, "multiclass", lr=lr)), rates))
+    rows = [(lr, *pk.values()) for lr, pk in zip(rates, peaks)]
     best = max(rows, key=lambda r: (r[1], -r[0]))
     return spark.createDataFrame(
         [(r[0], r[1], r[2], r[3], r is best) for r in rows],
@@ -123,9 +129,15 @@ def lr_sweep(spark: SparkSession, root: str, rates=(1e-2, 1e-3, 1e-4)) -> DataFr
 
 
 def augmentation_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain with and without training-time augmentation; compare peak val F1."""
-    rows = [(aug, *_peaks(network_run(spark, root, "multiclass", augment=aug)).values())
-            for aug in (True, False)]
+    """Retrain with and without training-time augmentation; compare peak val F1.
+
+    Both runs train as concurrent Spark jobs.
+    """
+    settings = (True, False)
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        peaks = list(pool.map(
+            lambda aug: _peaks(network_run(spark, root, "multiclass", augment=aug)), settings))
+    rows = [(aug, *pk.values()) for aug, pk in zip(settings, peaks)]
     return spark.createDataFrame(
         rows, "augment boolean, peak_val_f1 double, best_epoch int, epochs int")
 
@@ -250,19 +262,28 @@ def member_scores(spark: SparkSession, root: str, inp: DataFrame | None = None,
             out = MD.classify(inp, family, tasks=(task,))
         return out.withColumn("model", F.lit(family))
 
-    parts = [scored("svm_rbf", "binary"), scored("grad_boost", "binary")]
-    if trials is None:
-        trials, winners = MD.tune(inp, tasks=("multiclass",))
-    best = trials.where("is_best AND task = 'multiclass'").orderBy(
-        F.col("val_f1").desc(), "model").first()["model"]
-    parts.append(scored(best, "multiclass"))
     ctx = inp.select("instance_id", "patient_id", "source")
-    for task in ("binary", "multiclass"):
-        parts.append(network_scores(spark, root, task, run_folder(spark, f"net-{task}"),
-                                    "small_net").join(ctx, "instance_id")
-                     .withColumn("model", F.lit("small_net")))
-    parts.append(cnn_scoring(spark, root, "multiclass").join(ctx, "instance_id")
-                 .withColumn("model", F.lit("small_cnn")))
+
+    def best_multiclass() -> DataFrame:
+        found = trials if trials is not None else MD.tune(inp, tasks=("multiclass",))[0]
+        best = found.where("is_best AND task = 'multiclass'").orderBy(
+            F.col("val_f1").desc(), "model").first()["model"]
+        return scored(best, "multiclass")
+
+    def network(task: str) -> DataFrame:
+        return network_scores(spark, root, task, run_folder(spark, f"net-{task}"),
+                              "small_net").join(ctx, "instance_id") \
+            .withColumn("model", F.lit("small_net"))
+
+    def conv() -> DataFrame:
+        return cnn_scoring(spark, root, "multiclass").join(ctx, "instance_id") \
+            .withColumn("model", F.lit("small_cnn"))
+
+    # every member is fitted independently: run the fits as concurrent Spark jobs
+    members = [lambda: scored("svm_rbf", "binary"), lambda: scored("grad_boost", "binary"),
+               best_multiclass, lambda: network("binary"), lambda: network("multiclass"), conv]
+    with ThreadPoolExecutor(max_workers=len(members)) as pool:
+        parts = list(pool.map(lambda fit: fit(), members))
     scores = parts[0].select(*cols)
     for p in parts[1:]:
         scores = scores.unionByName(p.select(*cols))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -78,8 +80,14 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if key in _SHIPPED:
+            return
+        _ship(sc)
+        _SHIPPED.add(key)
+
+
+def _ship(sc) -> None:
     import os
     import zipfile
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -91,4 +99,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(key)
