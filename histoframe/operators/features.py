@@ -31,49 +31,62 @@ class PCAFit:
         self.total_variance = total_variance
 
 
-def _gram_batches(batches, mean, width):
+def _gram_batches(batches, shift, width):
+    """One partition's Gram matrix of (x - shift) as rows 0..d-1, its row count as
+    row -1 (first entry) and its sum of (x - shift) as row -2."""
     gram = np.zeros((width, width))
+    total = np.zeros(width)
+    n = 0
     for batch in batches:
         pix = batch.column("features")
-        n = len(pix)
-        if n == 0:
+        m = len(pix)
+        if m == 0:
             continue
-        x = pix.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, -1) - mean
+        x = pix.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(m, -1) - shift
         gram += x.T @ x
-    offsets = np.arange(width + 1, dtype=np.int32) * width
+        total += x.sum(0)
+        n += m
+    count = np.zeros(width)
+    count[0] = n
+    ids = np.concatenate([np.arange(width), [-1, -2]]).astype(np.int32)
+    offsets = np.arange(width + 3, dtype=np.int32) * width
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(width, dtype=np.int32)),
-         pa.ListArray.from_arrays(pa.array(offsets), pa.array(gram.reshape(-1)))],
+        [pa.array(ids),
+         pa.ListArray.from_arrays(pa.array(offsets),
+                                  pa.array(np.concatenate([gram.reshape(-1), count, total])))],
         names=["i", "row"])
 
 
 def covariance(rows: DataFrame, col: str = "features") -> tuple[np.ndarray, np.ndarray, int]:
-    """(column means, covariance with divisor N-1, N) of an array column.
-
-    Pass 1 takes the means with ``Summarizer``; pass 2 has each task add up
-    its centred Gram matrix and emit it row by row, and Spark sums the
-    rows by index. Memory and traffic scale with d x d per task, never
-    with the number of rows; tasks are capped at the cluster's cores.
+    """(column means, covariance with divisor N-1, N) of an array column, in one pass.
+
+    Each task adds up the Gram matrix and the sum of its rows shifted by
+    one sample row (which keeps the sums small, so the centring below does
+    not lose precision) and emits them row by row; Spark sums the rows by
+    index. With s = sum(x - c) and G = sum (x - c)(x - c)^T, the centred
+    scatter is G - s s^T / N. Memory and traffic scale with d x d per task,
+    never with the number of rows; tasks are capped at the cluster's cores.
     """
     ship_package(rows.sparkSession)
-    vec = array_to_vector(F.col(col))
-    s = rows.select(Summarizer.metrics("mean", "count").summary(vec).alias("s")).collect()[0]["s"]
-    mean = s["mean"].toArray()
-    n = int(s["count"])
-    width = len(mean)
+    src = rows.select(F.col(col).alias("features"))
+    first = src.first()
+    if first is None:
+        raise ValueError("covariance of an empty table")
+    shift = np.asarray(first["features"], dtype=np.float64)
+    width = len(shift)
     # each task emits one d x d partial sum, so use as many tasks as there
     # are cores (coalesce, no shuffle) rather than one per input split
     cores = max(1, rows.sparkSession.sparkContext.defaultParallelism)
-    src = rows.select(F.col(col).alias("features"))
     if src.rdd.getNumPartitions() > cores:
         src = src.coalesce(cores)
-    parts = src.mapInArrow(
-        lambda it: _gram_batches(it, mean, width), "i int, row array<double>")
+    parts = src.mapInArrow(lambda it: _gram_batches(it, shift, width), "i int, row array<double>")
     summed = parts.groupBy("i").agg(Summarizer.sum(array_to_vector("row")).alias("r")).collect()
-    gram = np.zeros((width, width))
-    for r in summed:
-        gram[r["i"]] = r["r"].toArray()
-    return mean, gram / max(n - 1, 1), n
+    by = {r["i"]: r["r"].toArray() for r in summed}
+    n = int(round(by[-1][0]))
+    total = by[-2]
+    gram = np.vstack([by[i] for i in range(width)])
+    scatter = gram - np.outer(total, total) / max(n, 1)
+    return shift + total / max(n, 1), scatter / max(n - 1, 1), n
 
 
 def fit_pca(rows: DataFrame, k: int = 50, col: str = "features") -> PCAFit:
