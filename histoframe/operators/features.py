@@ -197,6 +197,6 @@ def kmeans_agreement(scores: DataFrame, k: int = 4, starts: int = 10) -> tuple[D
     cont = assigned.groupBy("cluster", "cell_type").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("g", F.lit(1))
     ari = ari_from_contingency(cont, ["g"], "cluster", "cell_type")
-    summary = cost.crossJoin(ari.select("ari")).select(
+    summary = cost.withColumn("g", F.lit(1)).join(ari.select("g", "ari"), "g").select(
         F.lit(k).alias("k"), "cells", "cost", "ari")
     return summary, assigned.select("instance_id", "cluster")
