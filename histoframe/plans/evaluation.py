@@ -179,7 +179,7 @@ def evaluate_scores(scores: DataFrame, task_targets: DataFrame, out: str) -> Dat
     return spark.read.parquet(f"{out}/scorecard")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 CURRENT_CTE = """
 cur AS (

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each job with a SQL statement of its result returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
