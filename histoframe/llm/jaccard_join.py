@@ -34,6 +34,8 @@ WINDOW = 1 << 21
 #: The most matches that a head may ask for, and what verifying a pair costs next to looking up a shingle.
 MOST_MATCHES = 32
 VERIFY_COST = 10.0
+#: Up to so many document ids (16 bytes each) are sent to every task to pick texts out.
+BROADCAST_ROWS = 1_000_000
 
 
 def _class_of(found: np.ndarray) -> int:
@@ -94,8 +96,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for batch in batches:
         keep = []
-        for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+        for left, right in zip(batch.column("left_text"), batch.column("right_text")):
+            x, y = shingles(left.as_py()), shingles(right.as_py())
             both = len(x) + len(y) - len(np.union1d(x, y))
             keep.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -143,20 +145,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("token").orderBy("set")
     postings = (texts.mapInArrow(heads, "token long, set long, size int, matches int, at int")
                 .withColumn("before", F.lag("set").over(in_order))
-                .withColumn("after", F.lead("set").over(in_order))
-                .where("(before is null or before != set) and (before is not null or after is not null)"))
-    postings = stored(postings.drop("before", "after"), "shingle-heads")
-
-    shared = postings.groupBy("set").agg(F.count("*").alias("n"))
-    firsts = members.join(shared, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(texts.join(firsts, "doc_id").select("set", "text").mapInArrow(_sets, "set long, tokens binary"), "shingles")
+                .where("before is null or before != set")
+                .withColumn("met", (F.count("*").over(Window.partitionBy("token")) - 1).cast("int"))
+                .where("met > 0").drop("before"))
+    postings = stored(postings, "shingle-heads")
 
     tried = stored(_with_hubs(postings), "pairs")
-    links = stored(_verified(tried, sets), "links")
+    links = stored(_verified(tried, members, texts), "links")
     grouped = connected(links)
-
     rest = stored(_between(postings, grouped).join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_verified(rest, sets), "links")
+    more = stored(_verified(rest, members, texts), "links")
     roots = connected(links.union(more)).withColumnRenamed("node", "set")
 
     placed = members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
@@ -166,16 +164,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                     F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("set"), pa.array([shingles(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())],
-            names=["set", "tokens"])
+def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, compared over their whole texts."""
+    named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    firsts = stored(members.join(named, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "named")
+    if firsts.count() <= BROADCAST_ROWS:  # else the texts are shuffled
+        firsts = F.broadcast(firsts)
+    found = stored(texts.join(firsts, "doc_id").select("set", "text"), "texts")
+    side = lambda key, name: found.select(F.col("set").alias(key), F.col("text").alias(name))
+    return pairs.join(side("a", "left_text"), "a").join(side("b", "right_text"), "b").mapInArrow(_links, "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    side = lambda key, name: sets.select(F.col("set").alias(key), F.col("tokens").alias(name))
-    return pairs.join(side("a", "left_set"), "a").join(side("b", "right_set"), "b").mapInArrow(_links, "a long, b long")
+def _meets(size_a: str, size_b: str, at_a: str, at_b: str, matches_a: str, matches_b: str) -> str:
+    """Whether a common shingle can be among the first ones that two similar sets of these sizes share.
+
+    Sets of sizes n and m need an overlap t. Their first k common shingles stand among the first n - t + k
+    of the one and m - t + k of the other.
+    """
+    spare = f"least({matches_a}, {matches_b}) - ceil({SIMILAR} * ({size_a} + {size_b}) / {100 + SIMILAR})"
+    return (f"100 * {size_a} >= {SIMILAR} * {size_b} and 100 * {size_b} >= {SIMILAR} * {size_a} "
+            f"and {at_a} < {size_a} + {spare} and {at_b} < {size_b} + {spare}")
 
 
 def _with_hubs(postings: DataFrame) -> DataFrame:
@@ -184,12 +192,10 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
     A shingle's hub is the set that meets most others over all its shingles. In a group of edited copies
     that is the one closest to the original, to which the others are linked if they are linked at all.
     """
-    met = postings.groupBy("token").agg((F.count("*") - 1).alias("met"))
-    central = postings.join(met, "token").groupBy("set").agg(F.sum("met").alias("met"))
-    hubs = (postings.join(central, "set").groupBy("token")
-            .agg(F.max(F.struct("met", "set", "size")).alias("hub")))
-    pairs = (postings.join(hubs, "token").where("hub.set != set")
-             .where(f"100 * size >= {SIMILAR} * hub.size and 100 * hub.size >= {SIMILAR} * size")
+    central = postings.groupBy("set").agg(F.sum("met").alias("central"))
+    row = F.struct("central", "set", "size", "matches", "at")
+    pairs = (postings.join(central, "set").withColumn("hub", F.max(row).over(Window.partitionBy("token")))
+             .where("hub.set != set").where(_meets("size", "hub.size", "at", "hub.at", "matches", "hub.matches"))
              .groupBy("set", F.col("hub.set").alias("hub")).agg(F.count("*").alias("shared")))
     likeliest = Window.partitionBy("set").orderBy(F.desc("shared"), "hub")
     return (pairs.withColumn("nth", F.row_number().over(likeliest)).where("nth <= 2")
@@ -197,22 +203,18 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
 
 
 def _between(postings: DataFrame, grouped: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that may be similar enough.
+    """All pairs of sets in different components that share as many early shingles as they must.
 
-    Two sets of sizes n and m need an overlap t. Their first k common shingles stand among the first
-    n - t + k of the one and m - t + k of the other, so only meetings that early count, and a pair needs k of
-    them. The members of a shingle's main component are never paired with each other.
+    The members of a shingle's main component are never paired with each other.
     """
     held = postings.join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     main = (held.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token")
             .agg(F.count("*").alias("roots"), F.max_by("root", "n").alias("main")).where("roots > 1"))
     held = stored(held.join(main.select("token", "main"), "token").withColumn("main", F.expr("root = main")), "shingle-groups")
     side = lambda df, end: df.select(*[F.col(c).alias(c if c == "token" else c + end) for c in df.columns])
-    early = "at_{0} < size_{0} + least(matches_a, matches_b) - " + f"ceil({SIMILAR} * (size_a + size_b) / {100 + SIMILAR})"
     return (side(held.where("not main"), "_a").join(side(held, "_b"), "token")
             .where("root_a != root_b and (main_b or set_a < set_b)")
-            .where(f"100 * size_a >= {SIMILAR} * size_b and 100 * size_b >= {SIMILAR} * size_a")
-            .where(f"{early.format('a')} and {early.format('b')}")
+            .where(_meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b"))
             .groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
             .where("shared >= matches").select("a", "b"))
