@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-BINS = 32
+BINS = 16
 
 
 @dataclass
@@ -89,16 +89,32 @@ def _tree(binned: np.ndarray, gradient: np.ndarray, curve: np.ndarray, sampled:
     g, h = (np.repeat(v[sampled], width) for v in (gradient, curve))
     for level in range(depth):
         nodes, first = 2 ** level, 2 ** level - 1
-        place = (slots + (node[sampled] * (width * BINS))[:, None]).ravel()
-        shape = (nodes, width, BINS)
-        left_g = np.bincount(place, g, nodes * width * BINS).reshape(shape).cumsum(axis=2)
-        left_h = np.bincount(place, h, nodes * width * BINS).reshape(shape).cumsum(axis=2)
-        all_g, all_h = left_g[:, :, -1:], left_h[:, :, -1:]
-        gain = left_g ** 2 / (left_h + l2) + (all_g - left_g) ** 2 / (all_h - left_h + l2)
-        best = gain.reshape(nodes, -1).argmax(axis=1)
-        better = gain.reshape(nodes, -1)[np.arange(nodes), best] > (all_g ** 2 / (all_h + l2))[:, 0, 0] + 1e-9
-        feature[first:first + nodes] = best // BINS
-        cut[first:first + nodes] = np.where(better, best % BINS, BINS)
+        held = np.bincount(node[sampled], minlength=nodes)
+        busy = np.flatnonzero(held > 1)  # a node of one row has nothing to split
+        if not len(busy):
+            node = 2 * node
+            continue
+        at = np.full(nodes, len(busy))
+        at[busy] = np.arange(len(busy))
+        place = (slots + (at[node[sampled]] * (width * BINS))[:, None]).ravel()
+        cells = len(busy) * width * BINS
+        sums = [np.bincount(place, v, cells + width * BINS)[:cells].astype(np.float32)
+                .reshape(len(busy), width, BINS).cumsum(axis=2) for v in (g, h)]
+        left_g, left_h = sums
+        all_g, all_h = left_g[:, :1, -1:].copy(), left_h[:, :1, -1:].copy() + l2
+        gain = left_g * left_g
+        left_h += l2
+        gain /= left_h
+        np.subtract(all_g, left_g, out=left_g)
+        left_g *= left_g
+        np.subtract(all_h + l2, left_h, out=left_h)
+        left_g /= left_h
+        gain += left_g
+        gain = gain.reshape(len(busy), -1)
+        best = gain.argmax(axis=1)
+        better = gain[np.arange(len(busy)), best] > (all_g ** 2 / all_h)[:, 0, 0] * (1 + 1e-5) + 1e-9
+        feature[first + busy] = best // BINS
+        cut[first + busy] = np.where(better, best % BINS, BINS)
         node = 2 * node + (binned[rows, feature[first + node]] > cut[first + node])
     size = 2 ** depth
     leaf = (-np.bincount(node[sampled], gradient[sampled], size)

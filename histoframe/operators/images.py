@@ -106,18 +106,28 @@ def _bilinear_matrix(n_in: int, n_out: int) -> np.ndarray:
     return w
 
 
+def upscaled(pixels: np.ndarray, size: int = UPSCALED) -> np.ndarray:
+    """Flat 27x27 images as (image, row, column, channel) of ``size`` x ``size``, bilinearly."""
+    m = _bilinear_matrix(SIZE, size).astype(np.float32)
+    images = pixels.reshape(-1, SIZE, SIZE, CHANNELS).astype(np.float32)
+    rows = np.einsum("Yy,nyxc->nYxc", m, images)
+    return np.einsum("Xx,nYxc->nYXc", m, rows)
+
+
+#: Images upscaled at once.
+UPSCALE_ROWS = 256
+
+
 def _upscale_batches(batches, size=UPSCALED):
-    m = _bilinear_matrix(SIZE, size)
-    for batch in batches:
-        pix = batch.column("pixels")
-        n = len(pix)
-        imgs = pix.flatten().to_numpy(zero_copy_only=False).reshape(n, SIZE, SIZE, CHANNELS)
-        rows = np.einsum("Yy,nyxc->nYxc", m, imgs.astype(np.float64))
-        up = np.einsum("Xx,nYxc->nYXc", m, rows).astype(np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("image_name"),
-             _float_lists(up.reshape(-1), size * size * CHANNELS, np.ones(n, bool))],
-            names=["path", "image_name", "pixels64"])
+    for whole in batches:
+        for start in range(0, max(1, whole.num_rows), UPSCALE_ROWS):
+            batch = whole.slice(start, UPSCALE_ROWS)
+            n = batch.num_rows
+            up = upscaled(batch.column("pixels").flatten().to_numpy(zero_copy_only=False), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("image_name"),
+                 _float_lists(up.reshape(-1), size * size * CHANNELS, np.ones(n, bool))],
+                names=["path", "image_name", "pixels64"])
 
 
 def upscale_bilinear(images: DataFrame, size: int = UPSCALED) -> DataFrame:

@@ -396,13 +396,22 @@ def conv_features(x: np.ndarray, layers: list[dict], pool_after=(1, 3)) -> np.nd
     return h.mean(axis=(2, 3))
 
 
-def _conv_batches(batches, layers, size, channels, keep, in_col):
+#: Images taken through the conv layers at once; a 64x64 image needs about 5 MB in one layer.
+CONV_ROWS = 16
+
+
+def _conv_batches(batches, layers, size, channels, keep, in_col, prepare=None):
+    layers = [{k: np.asarray(v, np.float32) for k, v in layer.items()} for layer in layers]
+    width = layers[-1]["w"].shape[0]
     for batch in batches:
-        cnt = batch.num_rows
-        x = batch.column(in_col).flatten().to_numpy(zero_copy_only=False).astype(np.float64) \
-            .reshape(cnt, channels, size, size)
-        f = conv_features(x, layers) if cnt else np.zeros((0, layers[-1]["w"].shape[0]))
-        offsets = np.arange(cnt + 1, dtype=np.int32) * f.shape[1]
+        found = [np.zeros((0, width), np.float32)]
+        for start in range(0, batch.num_rows, CONV_ROWS):
+            x = batch.column(in_col).slice(start, CONV_ROWS)
+            images = x.flatten().to_numpy(zero_copy_only=False).astype(np.float32)
+            images = prepare(images.reshape(len(x), -1)) if prepare else images.reshape(len(x), channels, size, size)
+            found.append(conv_features(images, layers))
+        f = np.concatenate(found).astype(np.float64)
+        offsets = np.arange(len(f) + 1, dtype=np.int32) * width
         yield pa.RecordBatch.from_arrays(
             [batch.column(c) for c in keep]
             + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(f.reshape(-1)))],
@@ -410,11 +419,14 @@ def _conv_batches(batches, layers, size, channels, keep, in_col):
 
 
 def conv_embed(rows: DataFrame, layers: list[dict], size: int, in_col: str = "tensor",
-               channels: int = 3) -> DataFrame:
-    """Global-pooled conv features of channel-first images in ``in_col``."""
+               channels: int = 3, prepare=None) -> DataFrame:
+    """Global-pooled conv features of the images in ``in_col``.
+
+    They are channel-first, ``size`` wide and high, unless ``prepare`` makes such images of the flat rows.
+    """
     ship_package(rows.sparkSession)
     keep = [c for c in rows.columns if c != in_col]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in rows.select(*keep).schema.fields) + ", embedding array<double>"
-    return rows.mapInArrow(lambda it: _conv_batches(it, layers, size, channels, keep, in_col),
+    return rows.mapInArrow(lambda it: _conv_batches(it, layers, size, channels, keep, in_col, prepare),
                            schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -159,29 +160,31 @@ def network_scores(spark: SparkSession, root: str, task: str, out: str,
 
 # ----------------------------------------------------------------- conv networks
 
-def cnn_scoring(spark: SparkSession, root: str, task: str = "multiclass", layers=None,
+def cnn_scoring(spark: SparkSession, root: str, tasks=("binary", "multiclass"), layers=None,
                 seed: int = 0) -> DataFrame:
     """Score val and test cells with a small conv network (five 3x3 layers 32-32-64-64-128,
-    two max-pools, global mean) and a softmax head trained on train cells.
+    two max-pools, global mean) and a softmax head per task trained on train cells.
 
     ``layers`` supplies conv weights; without them the conv body is seeded
-    He-initialised, so only the head is learned.
+    He-initialised, so only the heads are learned.
     """
-    f, stats, tensors, weights, label = _task_tensors(spark, root, task)
     body = layers or N.conv_layers(seed)
-    emb = N.conv_embed(tensors.select("instance_id", "split", "label", "tensor"), body, 27)
-    emb = stored(emb, "cnn-embedding")
-    out = run_folder(spark, "cnn-head")
-    head = emb.withColumnRenamed("embedding", "tensor")
-    N.train_network(head, task, "cnn-head", out, weights, hidden=(), seed=seed)
-    flat = N.load_weights(spark, f"{out}/weights/best")
-    width = len(head.select("tensor").first()[0])
-    rows = head.where(F.col("split").isin("val", "test")).select(
-        "instance_id", "split", F.col("label").cast("int").alias("label"),
-        F.col("tensor").alias("x"))
-    return N.predict(rows, flat, [width, len(weights)]).select(
-        "instance_id", F.lit(task).alias("task"), "split", "label", "probability",
-        argmax(F.col("probability")).alias("prediction"))
+    parts = []
+    for task in tasks:
+        _f, _stats, tensors, weights, _label = _task_tensors(spark, root, task)
+        emb = N.conv_embed(tensors.select("instance_id", "split", "label", "tensor"), body, 27)
+        head = stored(emb, "cnn-embedding").withColumnRenamed("embedding", "tensor")
+        out = run_folder(spark, "cnn-head")
+        N.train_network(head, task, "cnn-head", out, weights, hidden=(), seed=seed)
+        flat = N.load_weights(spark, f"{out}/weights/best")
+        width = len(head.select("tensor").first()[0])
+        rows = head.where(F.col("split").isin("val", "test")).select(
+            "instance_id", "split", F.col("label").cast("int").alias("label"),
+            F.col("tensor").alias("x"))
+        parts.append(N.predict(rows, flat, [width, len(weights)]).select(
+            "instance_id", F.lit(task).alias("task"), "split", "label", "probability",
+            argmax(F.col("probability")).alias("prediction")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ImageNet channel means and standard deviations used to normalise backbone input.
@@ -196,22 +199,12 @@ def transfer_features(spark: SparkSession, root: str, layers=None, seed: int = 0
     and passed through the conv backbone (``layers``; seeded weights when
     none are supplied). The vectors feed a new classification head.
     """
-    f = features(spark, root)
-    up = I.upscale_bilinear(f.select("instance_id", F.col("instance_id").cast("string")
-                                     .alias("image_name"), F.col("features").alias("pixels"))
-                            .withColumnRenamed("instance_id", "path")
-                            .withColumn("path", F.col("path").cast("string")), 64)
-    mean = F.array(*[F.lit(float(v)) for v in IMAGENET_MEAN])
-    std = F.array(*[F.lit(float(v)) for v in IMAGENET_STD])
-    chw = F.transform(F.sequence(F.lit(0), F.lit(3 * 64 * 64 - 1)), lambda k: (
-        (F.element_at("pixels64", ((k % 4096) * 3 + F.floor(k / 4096)).cast("int") + 1)
-         - F.element_at(mean, F.floor(k / 4096).cast("int") + 1))
-        / F.element_at(std, F.floor(k / 4096).cast("int") + 1)).cast("float"))
-    tensors = up.select(F.col("path").cast("long").alias("instance_id"), chw.alias("tensor"))
-    body = layers or N.conv_layers(seed)
-    emb = N.conv_embed(tensors, body, 64)
-    return emb.join(f.select("instance_id", "split", "is_cancerous", "cell_type"), "instance_id") \
-        .select("instance_id", "split", "is_cancerous", "cell_type", "embedding")
+    def prepared(pixels: np.ndarray) -> np.ndarray:
+        images = (I.upscaled(pixels) - IMAGENET_MEAN) / IMAGENET_STD
+        return images.transpose(0, 3, 1, 2).astype(np.float32)
+
+    cells = features(spark, root).select("instance_id", "split", "is_cancerous", "cell_type", "features")
+    return N.conv_embed(cells, layers or N.conv_layers(seed), 64, in_col="features", prepare=prepared)
 
 
 # ----------------------------------------------------------------- scoring and ensemble
@@ -276,7 +269,7 @@ def member_scores(spark: SparkSession, root: str, inp: DataFrame | None = None,
             .withColumn("model", F.lit("small_net"))
 
     def conv() -> DataFrame:
-        return cnn_scoring(spark, root, "multiclass").join(ctx, "instance_id") \
+        return cnn_scoring(spark, root, ("multiclass",)).join(ctx, "instance_id") \
             .withColumn("model", F.lit("small_cnn"))
 
     # every member is fitted independently: run the fits as concurrent Spark jobs
