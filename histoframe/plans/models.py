@@ -209,26 +209,34 @@ def transfer_features(spark: SparkSession, root: str, layers=None, seed: int = 0
 
 # ----------------------------------------------------------------- scoring and ensemble
 
-def score_cells(spark: SparkSession, root: str, families=("logreg",),
-                networks: bool = True) -> DataFrame:
-    """Rows shaped like the score table for val and test cells of fitted models."""
+def score_cells(spark: SparkSession, root: str, families=None, networks: bool = True) -> DataFrame:
+    """Rows shaped like the score table for val and test cells of fitted models.
+
+    The models are each classical family's winner of the hold-out search, as fitted there, and a dense
+    network per task. The rows are written below the checkpoint folder and read back.
+    """
     inp = inputs(spark, root)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    parts = []
-    for fam in families:
-        parts.append(MD.classify(inp, fam).withColumn("model", F.lit(fam)))
-    if networks:
-        for task in ("binary", "multiclass"):
-            out = run_folder(spark, f"net-{task}")
-            parts.append(network_scores(spark, root, task, out, "small_net")
-                         .join(inp.select("instance_id", "patient_id", "source"), "instance_id")
-                         .withColumn("model", F.lit("small_net")))
     cols = ["instance_id", "patient_id", "source", "split", "task", "model", "label",
             "probability"]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out.withColumn("scored_at", F.lit(now).cast("timestamp"))
+
+    def network(task: str) -> DataFrame:
+        out = run_folder(spark, f"net-{task}")
+        return (network_scores(spark, root, task, out, "small_net")
+                .join(inp.select("instance_id", "patient_id", "source"), "instance_id")
+                .withColumn("model", F.lit("small_net")).select(*cols))
+
+    tasks = ("binary", "multiclass") if networks else ()
+    with ThreadPoolExecutor(max_workers=1 + len(tasks)) as pool:
+        search = pool.submit(MD.tune, inp, families=families)
+        parts = list(pool.map(network, tasks))
+        _trials, winners = search.result()
+    for (task, family), scorer in winners.items():
+        rows = MD.task_rows(inp, task, "z" if MD.FAMILIES[family][3] else "features").where(
+            F.col("split").isin("val", "test"))
+        parts.append(MD.score_split(scorer, rows, task).withColumn("model", F.lit(family)).select(*cols))
+    scores = reduce(DataFrame.unionByName, parts)
+    return stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
 
 
 def member_scores(spark: SparkSession, root: str, inp: DataFrame | None = None,
