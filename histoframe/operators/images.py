@@ -7,6 +7,8 @@ per-row Python UDF); everything else is DataFrame code. Images are
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
@@ -49,7 +51,7 @@ def _decode_batches(batches):
         for i, blob in enumerate(contents):
             try:
                 img = decode_png(blob if blob is not None else b"")
-            except PNGError as exc:
+            except (PNGError, ValueError, IndexError, struct.error) as exc:  # any malformed file
                 errors[i] = str(exc)
                 continue
             heights[i], widths[i] = img.shape[0], img.shape[1]

@@ -185,3 +185,9 @@ def orphan_image_files(files: DataFrame, main: DataFrame, extra: DataFrame | Non
     return (file_names(files.select("path", "modification_time", "length"))
             .join(referenced, "image_name", "left_anti")
             .select("path", "image_name", "modification_time", "length"))
+
+
+def labelled_image_paths(merged: DataFrame, files: DataFrame) -> DataFrame:
+    """Merged label rows that have a file, with its path (the first of several)."""
+    paths = file_names(files.select("path")).groupBy("image_name").agg(F.min("path").alias("path"))
+    return merged.join(paths, "image_name").select(*merged.columns, "path")

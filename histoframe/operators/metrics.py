@@ -308,3 +308,23 @@ def scored_loss(current: DataFrame, eps: float = 0.05) -> DataFrame:
         F.avg(smoothed_loss(F.col("probability"), F.col("label"), k, eps)).alias("mean_loss"))
     m = macro_metrics(current, by)
     return m.join(loss, by).select(*by, "rows", "mean_loss", "accuracy", "f1_macro")
+
+
+def patient_metrics(pred: DataFrame) -> DataFrame:
+    """Test accuracy and macro F1 per task, model and patient, with the cells that every model misses."""
+    test = pred.where(F.col("split") == "test")
+    by = ["task", "model", "patient_id"]
+    figures = macro_from_confusion(confusion(test, by), by)
+    right = (F.col("label") == F.col("prediction")).cast("int")
+    missed = (test.groupBy("task", "patient_id", "instance_id").agg(F.max(right).alias("right"))
+              .groupBy("task", "patient_id").agg(F.count_if(F.col("right") == 0).alias("missed_by_all")))
+    return figures.join(missed, ["task", "patient_id"]).select(
+        *by, F.col("rows").alias("cells"), "accuracy", "f1_macro", "missed_by_all")
+
+
+def calibration_table(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """Mean score and share of positive labels per model and bin of equal width, from (model, label, score) rows."""
+    at = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return rows.groupBy("model", at.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("double")).alias("positive_share"))

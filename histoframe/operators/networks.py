@@ -302,13 +302,13 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
     if _exists(spark, f"{out}/log"):
         hist = spark.read.parquet(f"{out}/log").orderBy("epoch").collect()
         for r in hist:
-            if r["val_f1"] > best_f1:
+            if r["val_f1"] is not None and r["val_f1"] > best_f1:
                 best_f1, best_epoch, wait = r["val_f1"], r["epoch"], 0
             else:
                 wait += 1
         if hist:
             start = hist[-1]["epoch"] + 1
-            flat = load_weights(spark, f"{out}/weights/last")
+            flat = load_weights(spark, f"{out}/weights/epoch={start - 1:04d}")
     for epoch in range(start, epochs + 1):
         if wait >= patience:
             break
@@ -322,15 +322,16 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
         fig = _epoch_figures(scored, k, eps, class_weights)
         row = (run, epoch, fig["train"]["loss"], fig.get("val", {}).get("loss"),
                fig["train"]["acc"], fig.get("val", {}).get("acc"), fig.get("val", {}).get("f1"))
-        spark.createDataFrame([row], HISTORY_SCHEMA).write.mode("overwrite").parquet(
-            f"{out}/log/epoch={epoch:04d}")
-        save_weights(spark, flat, f"{out}/weights/last")
+        save_weights(spark, flat, f"{out}/weights/epoch={epoch:04d}")
         f1 = row[6] if row[6] is not None else -math.inf
         if f1 > best_f1:
             best_f1, best_epoch, wait = f1, epoch, 0
             save_weights(spark, flat, f"{out}/weights/best")
         else:
             wait += 1
+        # Logged last: an epoch that is in the log has its weights.
+        spark.createDataFrame([row], HISTORY_SCHEMA).write.mode("overwrite").parquet(
+            f"{out}/log/epoch={epoch:04d}")
     return spark.read.parquet(f"{out}/log").select(*[c.split(" ")[0] for c in
                                                       HISTORY_SCHEMA.split(", ")])
 

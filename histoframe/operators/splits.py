@@ -115,3 +115,14 @@ def split_leakage_audit(scores: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("split")).alias("splits"),
         F.countDistinct("instance_id").alias("cells"))
     return agg.where(F.size("splits") > 1)
+
+
+def split_class_balance(merged: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Cells per task, class and split (zeros included), with their share of the split and of the class."""
+    cells = task_labels(with_split(merged, assignment).select("split", "is_cancerous", "cell_type"))
+    counts = cells.groupBy("task", "class", "split").agg(F.count(F.lit(1)).alias("n"))
+    grid = class_grid(merged.sparkSession).withColumn("split", F.explode(F.array(*[F.lit(s) for s in SPLITS])))
+    full = grid.join(counts, ["task", "class", "split"], "left").withColumn("cells", F.coalesce("n", F.lit(0)).cast("bigint"))
+    share = lambda *by: F.try_divide(F.col("cells").cast("double"), F.sum("cells").over(Window.partitionBy("task", *by)).cast("double"))
+    return full.select("task", F.col("class").cast("int"), "split", "cells",
+                       share("split").alias("class_share"), share("class").alias("split_share"))

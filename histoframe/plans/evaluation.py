@@ -106,6 +106,30 @@ def tuned_operating_point(spark: SparkSession, root: str) -> DataFrame:
     return M.tuned_operating_point(sweep, rows.where(F.col("split") == "test"))
 
 
+def calibration_table(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability bins of each binary model's cancer probability on validation."""
+    cur = current(spark, root)
+    rows = _binary_val_test_rows(cur, S.soft_vote(cur))
+    return M.calibration_table(rows.where(F.col("split") == "val"))
+
+
+def patient_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Test figures per patient and model, to find patients whose cells every model gets wrong."""
+    return M.patient_metrics(S.prediction_table(current(spark, root)))
+
+
+def winner_test_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Test confusion matrix of each task's validation winner, with class names and shares."""
+    cur = current(spark, root)
+    counts = M.winner_test_confusion(M.normalise_confusion(M.dense_confusion(cur)),
+                                     M.select_then_test(M.macro_metrics(cur)))
+    types = literal_map(read_table(spark, root, "cell_types"), "cell_type", "cell_type_name")
+    named = lambda c: (F.when(F.col("task") == "multiclass", F.try_element_at(types, F.col(c)))
+                       .when(F.col(c) == 1, "cancerous").otherwise("non-cancerous"))
+    return counts.select("task", "model", "label", named("label").alias("label_name"), "prediction",
+                         named("prediction").alias("prediction_name"), "count", "share")
+
+
 def model_agreement_ari(spark: SparkSession, root: str) -> DataFrame:
     """ARI between each pair of models and each model and the truth."""
     return M.model_agreement(S.prediction_table(current(spark, root)))

@@ -188,3 +188,8 @@ def write_label_tables(spark: SparkSession, root: str, out: str) -> None:
     main, extra, types = label_inputs(spark, root)
     L.ingest_labels(main, extra, types).write.mode("overwrite").parquet(f"{out}/labels")
     L.quarantine_labels(main, extra).write.mode("overwrite").parquet(f"{out}/label_quarantine")
+
+
+def labelled_image_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The merged label table with each cell's image path, without cells whose file is missing."""
+    return L.labelled_image_paths(merged_labels(spark, root), read_table(spark, root, "image_files"))

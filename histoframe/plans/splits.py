@@ -90,3 +90,9 @@ def write_patient_split(spark: SparkSession, root: str, out: str) -> DataFrame:
     written = spark.read.parquet(f"{out}/patient_split")
     S.assert_single_split(written)
     return written
+
+
+def split_class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Class counts and shares per task and split, to check that the split keeps class proportions."""
+    merged = merged_labels(spark, root)
+    return S.split_class_balance(merged, assignment(spark, root, merged))
