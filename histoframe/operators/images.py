@@ -7,8 +7,6 @@ per-row Python UDF); everything else is DataFrame code. Images are
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.stat import Summarizer
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from ..sources.png import PNGError, decode_png, resize_bicubic
+from ..sources.png import PNGError, decode_pngs, resize_bicubic
 
 SIZE = 27
 CHANNELS = 3
@@ -38,37 +36,33 @@ def _float_lists(flat: np.ndarray, width: int, valid: np.ndarray) -> pa.Array:
                                     mask=pa.array(~valid))
 
 
+#: Files decoded at once.
+DECODE_ROWS = 1024
+
+
+def _patches(images: list) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(valid, resized, flat pixels from 0 to 1) of decoded images; an error gives a null."""
+    valid = np.array([not isinstance(i, PNGError) for i in images], bool)
+    resized = np.array([ok and i.shape[:2] != (SIZE, SIZE) for ok, i in zip(valid, images)], bool)
+    flat = [(resize_bicubic(i, SIZE, SIZE) if wide else i).reshape(-1)
+            for ok, wide, i in zip(valid, resized, images) if ok]
+    values = np.concatenate(flat or [np.empty(0, np.uint8)]).astype(np.float32) / np.float32(255.0)
+    return valid, resized, _float_lists(values, FEATURES, valid)
+
+
 def _decode_batches(batches):
-    for batch in batches:
-        contents = batch.column("content").to_pylist()
-        n = len(contents)
-        heights = np.zeros(n, dtype=np.int32)
-        widths = np.zeros(n, dtype=np.int32)
-        resized = np.zeros(n, dtype=bool)
-        ok = np.zeros(n, dtype=bool)
-        errors: list[str | None] = [None] * n
-        out = []
-        for i, blob in enumerate(contents):
-            try:
-                img = decode_png(blob if blob is not None else b"")
-            except (PNGError, ValueError, IndexError, struct.error) as exc:  # any malformed file
-                errors[i] = str(exc)
-                continue
-            heights[i], widths[i] = img.shape[0], img.shape[1]
-            if img.shape[:2] != (SIZE, SIZE):
-                img = resize_bicubic(img, SIZE, SIZE)
-                resized[i] = True
-            ok[i] = True
-            out.append(img.reshape(-1))
-        flat = (np.concatenate(out).astype(np.float32) / np.float32(255.0)) if out \
-            else np.zeros(0, np.float32)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("path"), batch.column("modification_time"), batch.column("length"),
-            pa.array(np.where(ok, heights, 0), mask=~ok), pa.array(np.where(ok, widths, 0), mask=~ok),
-            pa.array(resized, mask=~ok), _float_lists(flat, FEATURES, ok),
-            pa.array(errors, type=pa.string())],
-            names=["path", "modification_time", "length", "orig_height", "orig_width",
-                   "resized", "pixels", "error"])
+    for whole in batches:
+        for start in range(0, whole.num_rows, DECODE_ROWS):
+            batch = whole.slice(start, DECODE_ROWS)
+            images = decode_pngs(batch.column("content").to_pylist())
+            valid, resized, pixels = _patches(images)
+            side = lambda axis: pa.array([i.shape[axis] if ok else None for ok, i in zip(valid, images)], pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("path"), batch.column("modification_time"), batch.column("length"), side(0), side(1),
+                pa.array(resized, mask=~valid), pixels,
+                pa.array([None if ok else str(i) for ok, i in zip(valid, images)], pa.string())],
+                names=["path", "modification_time", "length", "orig_height", "orig_width",
+                       "resized", "pixels", "error"])
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -159,6 +153,40 @@ def feature_table(merged: DataFrame, images: DataFrame, assignment: DataFrame) -
                     "is_cancerous", "resized", "features"))
 
 
+CELL = "instance_id long, patient_id long, source string, split string, cell_type int, is_cancerous int"
+
+
+def _decode_cells(batches):
+    for whole in batches:
+        for start in range(0, whole.num_rows, DECODE_ROWS):
+            batch = whole.slice(start, DECODE_ROWS)
+            files = batch.column("files").to_pylist()
+            images = decode_pngs([f[0] for f in files])
+            for i, others in enumerate(f[1:] for f in files):
+                while others and isinstance(images[i], PNGError):
+                    (images[i],) = decode_pngs([others.pop(0)])
+            valid, resized, pixels = _patches(images)
+            cells = batch.select([c for c in batch.schema.names if c != "files"])
+            yield pa.RecordBatch.from_arrays(
+                [*cells.columns, pa.array(resized), pixels],
+                names=[*cells.schema.names, "resized", "features"]).filter(pa.array(valid))
+
+
+def cell_features(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The feature table of ``cells`` (label rows with their split), straight from the image files.
+
+    PNG bytes, a fifth of the size of pixels, are joined to the cells first, so only images that a cell
+    needs are decoded, each once. If several folders hold a name, the first path that decodes counts.
+    """
+    ship_package(files.sparkSession)
+    names = [c.split(" ")[0] for c in CELL.split(", ")]
+    named = files.select(F.substring_index("path", "/", -1).alias("image_name"), F.struct("path", "content").alias("file"))
+    joined = (cells.select(*names, "image_name").join(named, "image_name").groupBy("image_name", *names)
+              .agg(F.array_sort(F.collect_list("file")).alias("files")))
+    return joined.select(*names, F.col("files.content").alias("files")).mapInArrow(
+        _decode_cells, f"{CELL}, resized boolean, features array<float>")
+
+
 def stack_tasks(features: DataFrame) -> DataFrame:
     """Rows as (task, class): binary from is_cancerous, multiclass from typed cells."""
     t = F.explode(F.array(

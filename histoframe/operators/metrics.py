@@ -231,7 +231,7 @@ def tuned_operating_point(sweep: DataFrame, test_rows: DataFrame) -> DataFrame:
         F.col("f1_macro"), (-F.col("i")).alias("neg_i"), F.col("threshold"))).alias("b"))
     best = best.select("model", F.col("b.threshold").alias("best_threshold"),
                        F.col("b.f1_macro").alias("val_f1"))
-    t = test_rows.join(best, "model")
+    t = test_rows.join(F.broadcast(best), "model")  # one row per model, whatever the number of cells
     pos = F.col("label") == 1
     agg = t.groupBy("model").agg(
         F.count_if(pos).alias("P"), F.count_if(~pos).alias("N"),

@@ -74,7 +74,7 @@ def soft_vote(current: DataFrame) -> DataFrame:
     not depend on partitioning.
     """
     members = current.groupBy("task").agg(F.countDistinct("model").alias("members"))
-    lists = _member_lists(current).join(members, "task")
+    lists = _member_lists(current).join(F.broadcast(members), "task")  # valid scores hold two tasks
     full = lists.where(F.size("m") == F.col("members"))
     first = F.col("m")[0]
     total = F.aggregate(

@@ -26,3 +26,9 @@ def merged_labels(spark: SparkSession, root: str) -> DataFrame:
 def assignment(spark: SparkSession, root: str, merged: DataFrame | None = None) -> DataFrame:
     merged = merged if merged is not None else merged_labels(spark, root)
     return S.patient_split(merged)
+
+
+def written(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``rows`` to the new folder ``path``, one subfolder per value of ``by``, and read them back."""
+    (rows.write.partitionBy(by) if by else rows.write).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.lookup import literal_map
 from ..operators import metrics as M
 from ..operators import scores as S
+from ..session import run_folder
 from ..sources.tables import read_table
+from .common import written
 
 # Example member weights of the weighted vote (binary task).
 DEFAULT_VOTE_WEIGHTS = {"binary": {"svm_rbf": 1.0, "grad_boost": 1.0, "small_cnn": 3.0}}
@@ -25,8 +27,14 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current scores: latest valid row per (instance_id, task, model)."""
-    return current(spark, root)
+    """Current scores: latest valid row per (instance_id, task, model); invalid rows go to quarantine."""
+    return write_scores(read_table(spark, root, "model_scores"), run_folder(spark, "scores"))
+
+
+def write_scores(scores: DataFrame, out: str) -> DataFrame:
+    """Write the current-score table and the quarantine of ``scores`` below ``out``; returns the current scores."""
+    written(S.quarantine_scores(scores), f"{out}/score_quarantine")
+    return written(S.current_scores(scores), f"{out}/current_scores", by="task")
 
 
 def score_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +79,10 @@ def leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_then_test(spark: SparkSession, root: str) -> DataFrame:
-    """Validation winner per task with its test figures."""
-    return M.select_then_test(M.macro_metrics(current(spark, root)))
+    """Validation winner per task with its test figures; its test confusion is written beside them."""
+    out = run_folder(spark, "winners")
+    written(winner_test_confusion(spark, root), f"{out}/test_confusion")
+    return written(M.select_then_test(M.macro_metrics(current(spark, root))), f"{out}/winners")
 
 
 def cohort_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -173,12 +183,7 @@ def evaluate_scores(scores: DataFrame, task_targets: DataFrame, out: str) -> Dat
     table starts from stored data instead of recomputing the upsert.
     """
     spark = scores.sparkSession
-    S.quarantine_scores(scores).write.mode("overwrite").parquet(f"{out}/score_quarantine")
-    S.current_scores(scores).write.mode("overwrite").partitionBy("task").parquet(
-        f"{out}/current_scores")
-    cur = spark.read.parquet(f"{out}/current_scores").select(
-        "instance_id", "patient_id", "source", "split", "task", "model", "label",
-        "probability", "scored_at", "prediction")
+    cur = write_scores(scores, out)
     pred = S.prediction_table(cur)
     pred.write.mode("overwrite").partitionBy("task").parquet(f"{out}/predictions")
     S.soft_vote(cur).write.mode("overwrite").partitionBy("task").parquet(f"{out}/ensemble")
@@ -458,5 +463,4 @@ SELECT *, CAST(list_position(probability, list_max(probability)) - 1 AS INT) AS
 
 def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
     """Whole evaluation run written to a fresh folder; returns the scorecard."""
-    from ..session import run_folder
     return write_evaluation(spark, root, run_folder(spark, "evaluation"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import history as H
 from ..operators import tuning as T
+from ..session import run_folder
 from ..sources.tables import read_table
+from .common import written
 
 
 def compacted(spark: SparkSession, root: str) -> DataFrame:
@@ -14,8 +16,8 @@ def compacted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run and epoch, the last logged row winning."""
-    return compacted(spark, root)
+    """One row per run and epoch, the last logged row winning, written as the compacted log."""
+    return written(compacted(spark, root), run_folder(spark, "history"))
 
 
 def early_stop_epoch(spark: SparkSession, root: str) -> DataFrame:

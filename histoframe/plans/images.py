@@ -7,12 +7,13 @@ expressible in SQL); tests check them with round trips and properties.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import augment as A
 from ..operators import images as I
+from ..operators.splits import with_split
+from ..session import run_folder
 from ..sources.tables import read_table
-from .common import assignment, merged_labels
+from .common import assignment, merged_labels, written
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +21,8 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Every decodable patch as a 27x27 RGB float image."""
-    return I.image_table(decoded(spark, root))
+    """Every decodable patch as a 27x27 RGB float image; the table and its quarantine are written."""
+    return write_images(spark, root, run_folder(spark, "images"))
 
 
 def undecodable_images(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +32,24 @@ def undecodable_images(spark: SparkSession, root: str) -> DataFrame:
 
 def upscale_bilinear_64(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded patch resampled to 64x64 by bilinear interpolation."""
-    return I.upscale_bilinear(image_decode(spark, root))
+    return I.upscale_bilinear(I.image_table(decoded(spark, root)))
 
 
-def features(spark: SparkSession, root: str) -> DataFrame:
+def features(spark: SparkSession, root: str, only: str = "true") -> DataFrame:
+    """Pixels, labels and split of the labelled cells for which ``only`` holds; no other image is decoded."""
     merged = merged_labels(spark, root)
-    return I.feature_table(merged, image_decode(spark, root), assignment(spark, root, merged))
+    cells = with_split(merged, assignment(spark, root, merged)).where(only)
+    return I.cell_features(cells, read_table(spark, root, "image_files"))
+
+
+def stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written once, for jobs that read it more than once."""
+    return written(features(spark, root), run_folder(spark, "features"), by="split")
 
 
 def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
-    """Each labelled cell with decoded pixels, labels and split."""
-    return features(spark, root)
+    """Each labelled cell with decoded pixels, labels and split, written by split."""
+    return stored_features(spark, root)
 
 
 def class_mean_image(spark: SparkSession, root: str) -> DataFrame:
@@ -51,22 +59,22 @@ def class_mean_image(spark: SparkSession, root: str) -> DataFrame:
 
 def norm_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-channel mean and std of training pixels."""
-    return I.norm_stats(features(spark, root))
+    return I.norm_stats(_train(spark, root))
 
 
 def network_input_tensors(spark: SparkSession, root: str) -> DataFrame:
     """Normalised channel-first tensors from training statistics."""
-    f = features(spark, root)
+    f = stored_features(spark, root)
     return I.network_tensors(f, I.norm_stats(f))
 
 
 def feature_standardise(spark: SparkSession, root: str) -> DataFrame:
     """Per-position z-scores with training mean and population std."""
-    return I.standardise(features(spark, root))
+    return I.standardise(stored_features(spark, root))
 
 
 def _train(spark: SparkSession, root: str) -> DataFrame:
-    return features(spark, root).where(F.col("split") == "train")
+    return features(spark, root, "split = 'train'")
 
 
 def augment_flips(spark: SparkSession, root: str, seed: int = 0, epoch: int = 1) -> DataFrame:
@@ -87,25 +95,18 @@ def color_jitter(spark: SparkSession, root: str, seed: int = 0, epoch: int = 1)
 def training_augmentation(spark: SparkSession, root: str, seed: int = 0,
                           epoch: int = 1) -> DataFrame:
     """One epoch of prepared network input, training rows augmented afresh."""
-    f = features(spark, root)
+    f = stored_features(spark, root)
     return A.prepare_epoch(f, I.norm_stats(f), seed, epoch)
 
 
 def write_images(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Decode once: write the image table and the undecodable quarantine below ``out``."""
-    d = decoded(spark, root)
-    d.write.mode("overwrite").parquet(f"{out}/decoded")
-    stored = spark.read.parquet(f"{out}/decoded")
-    I.undecodable(stored).write.mode("overwrite").parquet(f"{out}/image_quarantine")
-    I.image_table(stored).write.mode("overwrite").parquet(f"{out}/images")
-    return spark.read.parquet(f"{out}/images")
+    files = written(decoded(spark, root), f"{out}/decoded")
+    written(I.undecodable(files), f"{out}/image_quarantine")
+    return written(I.image_table(files), f"{out}/images")
 
 
-def write_feature_table(spark: SparkSession, root: str, out: str,
-                        images: DataFrame | None = None) -> DataFrame:
-    """Write the feature table partitioned by split below ``out`` and return it."""
+def write_feature_table(spark: SparkSession, root: str, out: str, images: DataFrame) -> DataFrame:
+    """Write the feature table of already decoded images, partitioned by split, below ``out``."""
     merged = merged_labels(spark, root)
-    imgs = images if images is not None else image_decode(spark, root)
-    I.feature_table(merged, imgs, assignment(spark, root, merged)).write.mode(
-        "overwrite").partitionBy("split").parquet(f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    return written(I.feature_table(merged, images, assignment(spark, root, merged)), f"{out}/features", by="split")

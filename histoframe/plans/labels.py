@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import labels as L
+from ..session import run_folder
 from ..sources.tables import read_table
-from .common import label_inputs, merged_labels
+from .common import label_inputs, merged_labels, written
 
 LABEL_INGEST_SQL = """
 WITH raw AS (
@@ -134,8 +135,8 @@ WHERE regexp_extract(path, '[^/]*$') NOT IN (
 
 
 def label_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Merged, validated labels of both cohorts, one row per cell id."""
-    return merged_labels(spark, root)
+    """Merged, validated labels of both cohorts, one row per cell id; they and the rejected rows are written."""
+    return write_label_tables(spark, root, run_folder(spark, "labels"))
 
 
 def label_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -183,11 +184,11 @@ def orphan_image_files(spark: SparkSession, root: str) -> DataFrame:
     return L.orphan_image_files(files, main, extra)
 
 
-def write_label_tables(spark: SparkSession, root: str, out: str) -> None:
-    """Write the merged label table and its quarantine below ``out``."""
+def write_label_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the merged label table and its quarantine below ``out``; returns the labels."""
     main, extra, types = label_inputs(spark, root)
-    L.ingest_labels(main, extra, types).write.mode("overwrite").parquet(f"{out}/labels")
-    L.quarantine_labels(main, extra).write.mode("overwrite").parquet(f"{out}/label_quarantine")
+    written(L.quarantine_labels(main, extra), f"{out}/label_quarantine")
+    return written(L.ingest_labels(main, extra, types), f"{out}/labels")
 
 
 def labelled_image_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ..operators import splits as SP
 from ..operators.features import stored
 from ..session import run_folder
 from .common import assignment, merged_labels
-from .images import features
+from .images import features, stored_features
 
 OUTPUT = ["instance_id", "task", "split", "label", "probability", "prediction"]
 
@@ -72,7 +72,7 @@ def classical_tuning(spark: SparkSession, root: str, families=None) -> DataFrame
 # ----------------------------------------------------------------- networks
 
 def _task_tensors(spark: SparkSession, root: str, task: str):
-    f = features(spark, root)
+    f = stored_features(spark, root)
     stats = I.norm_stats(f)
     tensors = I.network_tensors(f, stats)
     label = "label_binary" if task == "binary" else "label_multiclass"

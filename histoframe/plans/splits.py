@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import splits as S
+from ..session import run_folder
 from ..sources.tables import read_table
-from .common import assignment, merged_labels
+from .common import assignment, merged_labels, written
 from .labels import with_merged
 
 PATIENT_SPLIT_CTE = """
@@ -62,8 +63,8 @@ FROM model_scores GROUP BY patient_id HAVING count(DISTINCT split) > 1
 
 
 def patient_split(spark: SparkSession, root: str) -> DataFrame:
-    """Train/val/test per patient, stratified by cohort."""
-    return assignment(spark, root)
+    """Train/val/test per patient, stratified by cohort; written, and checked for patients in two splits."""
+    return write_patient_split(spark, root, run_folder(spark, "split"))
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +86,9 @@ def split_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def write_patient_split(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the assignment table and fail if a patient holds two splits."""
-    table = assignment(spark, root)
-    table.write.mode("overwrite").parquet(f"{out}/patient_split")
-    written = spark.read.parquet(f"{out}/patient_split")
-    S.assert_single_split(written)
-    return written
+    table = written(assignment(spark, root), f"{out}/patient_split")
+    S.assert_single_split(table)
+    return table
 
 
 def split_class_balance(spark: SparkSession, root: str) -> DataFrame:

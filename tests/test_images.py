@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from histoframe.operators import augment as A
 from histoframe.operators import images as I
 from histoframe.plans import images as P
-from histoframe.sources.png import PNGError, decode_png
+from histoframe.sources.png import PNGError, decode_png, decode_pngs
 
 
 def _chunk(kind: bytes, body: bytes) -> bytes:
@@ -206,3 +206,38 @@ def test_training_augmentation_leaves_val_and_test_alone(feats):
         else:
             changed += r.tensor != plain[r.instance_id]
     assert changed > 0
+
+
+def test_interlaced_image_equals_the_plain_one():
+    # A made-up patch stored in seven passes, each with its own row filters.
+    rgb = np.random.default_rng(3).integers(0, 256, (27, 27, 3), np.uint8)
+    raw = b""
+    for x, y, right, down in [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]:
+        part = encode_png(rgb[y::down, x::right], 2)
+        raw += zlib.decompress(part[part.index(b"IDAT") + 4:-16])
+    header = struct.pack(">IIBBBBB", 27, 27, 8, 2, 0, 0, 1)
+    blob = (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b""))
+    assert (decode_png(blob) == rgb).all()
+
+
+def test_malformed_files_are_errors_of_their_own():
+    # Made-up damage: a header cut short, a palette of four bytes, a palette index out of range, no bytes at all.
+    good = encode_png(np.full((3, 3, 3), 7, np.uint8), 2)
+    start, end = b"\x89PNG\r\n\x1a\n", _chunk(b"IEND", b"")
+    short = start + _chunk(b"IHDR", b"abc") + end
+    palette = encode_png(np.zeros((3, 3, 1), np.uint8), 3, palette=[1, 2, 3, 4])
+    outside = encode_png(np.full((3, 3, 1), 2, np.uint8), 3, palette=[1, 2, 3])
+    found = decode_pngs([short, good, palette, outside, None, b""])
+    assert [isinstance(f, PNGError) for f in found] == [True, False, True, True, True, True]
+    assert (found[1] == 7).all()
+
+
+def test_features_decode_only_what_cells_need(spark):
+    # Made-up cells and files: one name in two folders whose first file is broken, one file that no cell names.
+    png = lambda v: bytearray(encode_png(np.full((27, 27, 3), v, np.uint8), 2))
+    files = spark.createDataFrame([("/a/1.png", bytearray(b"broken")), ("/b/1.png", png(51)), ("/a/2.png", png(102)),
+                                   ("/a/3.png", bytearray(b"broken"))], "path string, content binary")
+    cells = spark.createDataFrame([(1, 1, "main", "train", 0, 0, "1.png"), (3, 1, "main", "train", 0, 0, "3.png")],
+                                  I.CELL + ", image_name string")
+    (row,) = I.cell_features(cells, files).collect()
+    assert row.instance_id == 1 and not row.resized and set(row.features) == {np.float32(0.2)}
