@@ -24,7 +24,7 @@ from ..operators import scores as S
 from ..operators import splits as SP
 from ..operators.features import stored
 from ..session import run_folder
-from .common import assignment, merged_labels
+from .common import assignment, merged_labels, written
 from .images import features, stored_features
 
 OUTPUT = ["instance_id", "task", "split", "label", "probability", "prediction"]
@@ -64,9 +64,9 @@ def mlp_classifier(spark: SparkSession, root: str, hidden=(256, 128)) -> DataFra
 
 
 def classical_tuning(spark: SparkSession, root: str, families=None) -> DataFrame:
-    """Hold-out grid search of the five classical families on both tasks."""
+    """Hold-out grid search of the five classical families on both tasks; all trials are written."""
     trials, _ = MD.tune(inputs(spark, root), families=families)
-    return trials
+    return written(trials, run_folder(spark, "trials"))
 
 
 # ----------------------------------------------------------------- networks
