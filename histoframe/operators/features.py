@@ -187,7 +187,7 @@ def kmeans_clusters(scores: DataFrame, k: int = 4, starts: int = 10, max_iter: i
 
 
 def kmeans_agreement(scores: DataFrame, k: int = 4, starts: int = 10) -> tuple[DataFrame, DataFrame]:
-    """(summary row k, cells, cost, ari; per-cell cluster ids)."""
+    """(summary row k, cells, cost, ari; each cell's cluster and distance to the cluster's mean)."""
     model, assigned = kmeans_clusters(scores, k, starts)
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     centre = F.element_at(centres, F.col("cluster") + 1)
@@ -199,4 +199,4 @@ def kmeans_agreement(scores: DataFrame, k: int = 4, starts: int = 10) -> tuple[D
     ari = ari_from_contingency(cont, ["g"], "cluster", "cell_type")
     summary = cost.withColumn("g", F.lit(1)).join(ari.select("g", "ari"), "g").select(
         F.lit(k).alias("k"), "cells", "cost", "ari")
-    return summary, assigned.select("instance_id", "cluster")
+    return summary, assigned.select("instance_id", "cell_type", "cluster", F.sqrt(d2).alias("distance"))

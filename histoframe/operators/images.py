@@ -210,7 +210,7 @@ def class_mean_image(features: DataFrame) -> DataFrame:
                       vector_to_array("m").alias("mean_pixels"))
 
 
-def _channel_sums(batches):
+def _channel_sums(batches, keep):
     for batch in batches:
         pix = batch.column("features")
         n = len(pix)
@@ -220,25 +220,66 @@ def _channel_sums(batches):
         rows = []
         for c in range(CHANNELS):
             rows.append(pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, c, np.int32)), pa.array(np.full(n, x.shape[1], np.int64)),
-                 pa.array(s1[:, c]), pa.array(s2[:, c])], names=["channel", "n", "s1", "s2"]))
+                [*[batch.column(k) for k in keep], pa.array(np.full(n, c, np.int32)),
+                 pa.array(np.full(n, x.shape[1], np.int64)), pa.array(s1[:, c]), pa.array(s2[:, c])],
+                names=[*keep, "channel", "n", "s1", "s2"]))
         yield from rows
 
 
+def channel_sums(features: DataFrame, keep: list[str]) -> DataFrame:
+    """Per image and channel: the columns ``keep``, values ``n``, their sum ``s1`` and sum of squares ``s2``."""
+    ship_package(features.sparkSession)
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in features.select(*keep).schema.fields)
+    return features.select(*keep, "features").mapInArrow(
+        lambda it: _channel_sums(it, keep), f"{kept}channel int, n bigint, s1 double, s2 double")
+
+
+def _channel_moments(sums: DataFrame, by: list[str]) -> DataFrame:
+    agg = sums.groupBy(*by).agg(F.sum("n").alias("pixel_count"), F.sum("s1").alias("s1"),
+                                F.sum("s2").alias("s2"), F.count(F.lit(1)).alias("cells"))
+    mean = F.col("s1") / F.col("pixel_count")
+    var = F.greatest(F.col("s2") / F.col("pixel_count") - mean * mean, F.lit(0.0))
+    return agg.select(*by, mean.alias("mean"), F.sqrt(var).alias("std"), "pixel_count", "cells")
+
+
 def norm_stats(features: DataFrame) -> DataFrame:
     """Per-channel mean and population std over every training pixel value.
 
     Tasks reduce each image to per-channel sums; Spark adds those up with
     a partial aggregation, so no pixel is exploded or shuffled.
     """
-    ship_package(features.sparkSession)
-    train = features.where(F.col("split") == "train").select("features")
-    sums = train.mapInArrow(_channel_sums, "channel int, n bigint, s1 double, s2 double")
-    agg = sums.groupBy("channel").agg(F.sum("n").alias("pixel_count"), F.sum("s1").alias("s1"),
-                                      F.sum("s2").alias("s2"))
-    mean = F.col("s1") / F.col("pixel_count")
-    var = F.greatest(F.col("s2") / F.col("pixel_count") - mean * mean, F.lit(0.0))
-    return agg.select("channel", mean.alias("mean"), F.sqrt(var).alias("std"), "pixel_count")
+    return _channel_moments(channel_sums(features.where(F.col("split") == "train"), []), ["channel"]).drop("cells")
+
+
+def patient_colour(sums: DataFrame) -> DataFrame:
+    """Mean and std per source, patient and channel, and the mean's shift in training standard deviations.
+
+    ``sums`` are the ``channel_sums`` of all cells with source, patient_id and split.
+    """
+    train = _channel_moments(sums.where(F.col("split") == "train"), ["channel"]).select(
+        "channel", F.col("mean").alias("m"), F.col("std").alias("s"))
+    own = _channel_moments(sums, ["source", "patient_id", "channel"])
+    return own.join(F.broadcast(train), "channel", "left").select(  # three rows
+        "source", "patient_id", "channel", "cells", "mean", "std",
+        F.try_divide(F.col("mean") - F.col("m"), F.col("s")).alias("shift"))
+
+
+def folder_health(decoded: DataFrame, labels: DataFrame, late_days: int = 49) -> DataFrame:
+    """Files per upload day and cohort: decodable, undecodable, and late ones.
+
+    ``labels`` names each image's ``cohort`` and ``patient_id``, once per image_name. A file is late if it came
+    more than ``late_days`` times 24 hours after its patient's first one.
+    """
+    at = F.unix_micros("modification_time")
+    files = decoded.select("image_name", at.alias("at"), F.col("error").isNull().alias("ok")).join(
+        labels, "image_name", "left")
+    first = files.where("patient_id is not null").groupBy("patient_id").agg(F.min("at").alias("first"))
+    day = 24 * 3600 * 1_000_000
+    return files.join(first, "patient_id", "left").groupBy(
+        F.date_from_unix_date(F.floor(F.col("at") / day).cast("int")).alias("upload_day"),
+        F.coalesce("cohort", F.lit("none")).alias("cohort")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if("ok").alias("decodable"), F.count_if(~F.col("ok")).alias("undecodable"),
+        F.count_if(F.col("at") - F.col("first") > late_days * day).alias("late"))
 
 
 def _collect_channel_stats(stats: DataFrame) -> tuple[np.ndarray, np.ndarray]:

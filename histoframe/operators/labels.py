@@ -187,6 +187,16 @@ def orphan_image_files(files: DataFrame, main: DataFrame, extra: DataFrame | Non
             .select("path", "image_name", "modification_time", "length"))
 
 
+def image_owners(main: DataFrame, extra: DataFrame | None) -> DataFrame:
+    """The cohort and patient of each labelled image_name, from valid and invalid rows: main first, then the lowest patient."""
+    rows = main.select("image_name", F.struct(F.lit(0).alias("rank"), F.col("patient_id")).alias("o"))
+    if extra is not None:
+        rows = rows.unionByName(extra.select(
+            "image_name", F.struct(F.lit(1).alias("rank"), F.col("patient_id")).alias("o")))
+    return rows.groupBy("image_name").agg(F.min("o").alias("o")).select(
+        "image_name", F.when(F.col("o.rank") == 0, "main").otherwise("extra").alias("cohort"), "o.patient_id")
+
+
 def labelled_image_paths(merged: DataFrame, files: DataFrame) -> DataFrame:
     """Merged label rows that have a file, with its path (the first of several)."""
     paths = file_names(files.select("path")).groupBy("image_name").agg(F.min("path").alias("path"))

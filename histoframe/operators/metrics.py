@@ -9,10 +9,13 @@ or prediction within each group, with 0 for an empty denominator.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import classes_for_task
+from ..session import ship_package
 
 THRESHOLDS = 41
 
@@ -328,3 +331,71 @@ def calibration_table(rows: DataFrame, bins: int = 10) -> DataFrame:
     return rows.groupBy("model", at.alias("bin")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean_score"),
         F.avg((F.col("label") == 1).cast("double")).alias("positive_share"))
+
+
+def errors_by_type(pred: DataFrame, types: DataFrame) -> DataFrame:
+    """Cells and flagged cells per model, cell type and true class; ``types`` holds one name per instance_id."""
+    named = pred.join(types.select("instance_id", "cell_type_name"), "instance_id", "left")
+    flagged = F.count_if(F.col("prediction") == 1)
+    return named.groupBy("model", F.coalesce("cell_type_name", F.lit("untyped")).alias("type_name"), "label").agg(
+        F.count(F.lit(1)).alias("cells"), flagged.alias("flagged"), (flagged / F.count(F.lit(1))).alias("flagged_share"))
+
+
+#: Patients whose draws one task counts at once, on average.
+BLOCK_PATIENTS = 2000
+
+
+def patient_resamples(pred: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
+    """Confusion counts of resampled patients: (task, model, draw, label, prediction, n).
+
+    A draw takes as many patients as there are, with replacement, each with all its cells. Patients lie in
+    hashed blocks: how many of a draw's patients fall into each block is drawn first, from the same seed in
+    every task, and then which ones within the block, so no task needs all patients of a model.
+    """
+    ship_package(pred.sparkSession)
+    group = ["task", "model"]
+    cells = confusion(pred, [*group, "patient_id"]).groupBy(*group, "patient_id").agg(
+        F.collect_list(F.struct("label", "prediction", "n")).alias("counts"))  # at most K x K entries
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_PATIENTS)
+    placed = cells.join(F.broadcast(cells.groupBy(*group).agg(blocks.alias("blocks"))), group).withColumn(
+        "block", F.pmod(F.xxhash64("patient_id"), "blocks"))
+    sizes = placed.groupBy(*group, "block").agg(F.count(F.lit(1)).alias("size")).groupBy(*group).agg(
+        F.array_sort(F.collect_list(F.struct("block", "size"))).alias("sizes"))
+
+    def drawn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        task, model, block = key
+        rows = rows.sort_values("patient_id")
+        sizes = {int(s["block"]): int(s["size"]) for s in rows["sizes"].iloc[0]}
+        total, names = sum(sizes.values()), list(sizes)
+        shares = np.array(list(sizes.values())) / total
+        start = [seed, *f"{task}/{model}".encode()]
+        here = np.random.default_rng(start).multinomial(total, shares, size=resamples)[:, names.index(block)]
+        times = np.random.default_rng([*start, block]).multinomial(here, np.full(len(rows), 1 / len(rows)))
+        pairs = sorted({(c["label"], c["prediction"]) for cs in rows["counts"] for c in cs})
+        counts = np.zeros((len(rows), len(pairs)), np.int64)
+        for i, cs in enumerate(rows["counts"]):
+            for c in cs:
+                counts[i, pairs.index((c["label"], c["prediction"]))] = c["n"]
+        n = times @ counts
+        draw, pair = np.nonzero(n)
+        at = np.array(pairs)[pair]
+        return pd.DataFrame({"task": task, "model": model, "draw": draw, "label": at[:, 0],
+                             "prediction": at[:, 1], "n": n[draw, pair]})
+
+    return placed.join(sizes, group).groupBy(*group, "block").applyInPandas(
+        drawn, "task string, model string, draw int, label int, prediction int, n long")
+
+
+def score_intervals(pred: DataFrame, targets: Column, resamples: int = 2000, seed: int = 0) -> DataFrame:
+    """Macro F1 per task and model with its 95% interval over resampled patients and the share reaching the target."""
+    by = ["task", "model"]
+    whole = macro_from_confusion(confusion(pred, by), by).select(*by, "f1_macro")
+    patients = pred.groupBy(*by).agg(F.countDistinct("patient_id").alias("patients"))
+    scores = macro_from_confusion(patient_resamples(pred, resamples, seed), [*by, "draw"])
+    target = F.try_element_at(targets, F.col("task"))
+    spread = scores.groupBy(*by).agg(
+        F.expr("percentile_disc(0.025) WITHIN GROUP (ORDER BY f1_macro)").alias("low"),
+        F.expr("percentile_disc(0.975) WITHIN GROUP (ORDER BY f1_macro)").alias("high"),
+        F.avg((F.col("f1_macro") >= target).cast("double")).alias("reach_target"))
+    return patients.join(whole, by).join(spread, by).select(
+        *by, "patients", "f1_macro", "low", "high", "reach_target")

@@ -15,6 +15,21 @@ from ..functions.hashing import md5_order_key
 SPLITS = ["train", "val", "test"]
 
 
+def patient_order(merged: DataFrame, seed: int = 42, stratum: str = "source", group: str = "patient_id") -> DataFrame:
+    """Each stratum's patients with their place ``pos`` (from 1) in a seeded order, and the stratum's size ``n``."""
+    order = Window.partitionBy(stratum).orderBy(
+        md5_order_key(F.lit(seed), F.col(stratum), F.col(group)), group)
+    return merged.select(stratum, group).distinct().select(
+        stratum, group, F.row_number().over(order).alias("pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(stratum)).alias("n"))
+
+
+def patient_folds(merged: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """One row per patient with its ``fold``, dealt out in turn within each source; of two sources 'main' counts."""
+    fold = ((F.col("pos") - 1) % folds).cast("int")
+    return patient_order(merged, seed).groupBy("patient_id").agg(F.max_by(fold, "source").alias("fold"))
+
+
 def patient_split(merged: DataFrame, seed: int = 42, test_frac: float = 0.2,
                   val_frac: float = 0.2, stratum: str = "source",
                   group: str = "patient_id") -> DataFrame:
@@ -26,12 +41,7 @@ def patient_split(merged: DataFrame, seed: int = 42, test_frac: float = 0.2,
     two strata keeps the assignment of the larger stratum name ('main'
     over 'extra'). The window sorts distinct patients, never cells.
     """
-    pats = merged.select(stratum, group).distinct()
-    order = Window.partitionBy(stratum).orderBy(
-        md5_order_key(F.lit(seed), F.col(stratum), F.col(group)), group)
-    n = F.count(F.lit(1)).over(Window.partitionBy(stratum))
-    ranked = pats.select(stratum, group,
-                         F.row_number().over(order).alias("pos"), n.alias("n"))
+    ranked = patient_order(merged, seed, stratum, group)
     n_test = F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(test_frac), 0).cast("long"))
     n_val = F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(val_frac), 0).cast("long"))
     assigned = ranked.withColumn(

@@ -16,7 +16,8 @@ from ..operators import metrics as M
 from ..operators import scores as S
 from ..session import run_folder
 from ..sources.tables import read_table
-from .common import written
+from .common import merged_labels, written
+from .labels import LABEL_INGEST_SQL
 
 # Example member weights of the weighted vote (binary task).
 DEFAULT_VOTE_WEIGHTS = {"binary": {"svm_rbf": 1.0, "grad_boost": 1.0, "small_cnn": 3.0}}
@@ -140,6 +141,26 @@ def winner_test_confusion(spark: SparkSession, root: str) -> DataFrame:
                          named("prediction").alias("prediction_name"), "count", "share")
 
 
+def _with_ensemble(cur: DataFrame) -> DataFrame:
+    """Test predictions of every model and of the equal-weight vote, named 'ensemble'."""
+    cols = ["instance_id", "patient_id", "task", "model", "label", "prediction"]
+    voted = S.soft_vote(cur).withColumn("model", F.lit("ensemble"))
+    return S.prediction_table(cur).where("split = 'test'").select(*cols).unionByName(
+        voted.where("split = 'test'").select(*cols))
+
+
+def binary_errors_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Which cell types the cancer models flag or miss on test: a model may only recognise one tissue type."""
+    rows = _with_ensemble(current(spark, root).where("task = 'binary'"))
+    return M.errors_by_type(rows, merged_labels(spark, root))
+
+
+def test_score_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model's test macro-F1 could move with other patients, and how likely it reaches its target."""
+    targets = literal_map(read_table(spark, root, "task_targets"), "task", "target")
+    return M.score_intervals(_with_ensemble(current(spark, root)), targets)
+
+
 def model_agreement_ari(spark: SparkSession, root: str) -> DataFrame:
     """ARI between each pair of models and each model and the truth."""
     return M.model_agreement(S.prediction_table(current(spark, root)))
@@ -277,6 +298,16 @@ PREDICTION_TABLE_SQL = f"""WITH {CURRENT_CTE}
 SELECT instance_id, patient_id, source, split, task, model, label, prediction,
        prediction = label AS correct FROM cur"""
 
+BINARY_ERRORS_BY_TYPE_SQL = f"""WITH {CURRENT_CTE},{ENSEMBLE_CTE},
+merged AS ({LABEL_INGEST_SQL}),
+rows AS (SELECT model, instance_id, label, prediction FROM cur WHERE task = 'binary' AND split = 'test'
+         UNION ALL
+         SELECT 'ensemble', instance_id, label, prediction FROM ens WHERE task = 'binary' AND split = 'test')
+SELECT model, coalesce(cell_type_name, 'untyped') AS type_name, label, count(*) AS cells,
+       count(*) FILTER (WHERE prediction = 1) AS flagged,
+       count(*) FILTER (WHERE prediction = 1) / count(*) AS flagged_share
+FROM rows LEFT JOIN merged USING (instance_id) GROUP BY ALL"""
+
 SOFT_VOTE_ENSEMBLE_SQL = f"WITH {CURRENT_CTE},{ENSEMBLE_CTE}\nSELECT * FROM ens"
 
 MACRO_METRICS_SQL = f"""WITH {CURRENT_CTE}

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import augment as A
 from ..operators import images as I
+from ..operators import labels as L
+from ..operators.features import stored
 from ..operators.splits import with_split
 from ..session import run_folder
 from ..sources.tables import read_table
-from .common import assignment, merged_labels, written
+from .common import assignment, label_inputs, merged_labels, written
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +32,19 @@ def undecodable_images(spark: SparkSession, root: str) -> DataFrame:
     return I.undecodable(decoded(spark, root))
 
 
+def image_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable, undecodable and late files per upload day and cohort, to watch the image folder's health."""
+    main, extra, _types = label_inputs(spark, root)
+    files = stored(decoded(spark, root).select("image_name", "modification_time", "error"), "file-states")
+    return I.folder_health(files, L.image_owners(main, extra))
+
+
+def patient_colour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Colour of each patient's patches against the training data, to tell a staining or scanner shift from a model fault."""
+    sums = I.channel_sums(features(spark, root), ["source", "patient_id", "split"])
+    return I.patient_colour(stored(sums, "channel-sums"))
+
+
 def upscale_bilinear_64(spark: SparkSession, root: str) -> DataFrame:
     """Every decoded patch resampled to 64x64 by bilinear interpolation."""
     return I.upscale_bilinear(I.image_table(decoded(spark, root)))

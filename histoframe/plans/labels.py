@@ -192,5 +192,8 @@ def write_label_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def labelled_image_paths(spark: SparkSession, root: str) -> DataFrame:
-    """The merged label table with each cell's image path, without cells whose file is missing."""
-    return L.labelled_image_paths(merged_labels(spark, root), read_table(spark, root, "image_files"))
+    """The merged label table with each cell's image path; cells dropped for a missing file are counted beside it."""
+    out = run_folder(spark, "image-paths")
+    written(missing_image_audit(spark, root), f"{out}/dropped")
+    return written(L.labelled_image_paths(merged_labels(spark, root), read_table(spark, root, "image_files")),
+                   f"{out}/paths")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.arrays import argmax
 from ..operators import images as I
 from ..operators import augment as A
+from ..operators import metrics as M
 from ..operators import models as MD
 from ..operators import networks as N
 from ..operators import scores as S
@@ -69,6 +70,58 @@ def classical_tuning(spark: SparkSession, root: str, families=None) -> DataFrame
     return written(trials, run_folder(spark, "trials"))
 
 
+def cohort_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Train the cancer model on one cohort and test it on the other: did it learn cancer or a cohort's shortcut?"""
+    cells = stored_features(spark, root)
+    flags = cells.where("split = 'train'").groupBy("source", "is_cancerous").count().collect()  # at most four rows
+    cohorts = {"main": ["main"], "extra": ["extra"], "all": ["main", "extra"]}
+    counts = {name: [r for r in flags if r["source"] in of] for name, of in cohorts.items()}
+    usable = [name for name, rows in counts.items() if len({r["is_cancerous"] for r in rows}) == 2]
+
+    def tested(name: str) -> DataFrame:
+        own = cells.where((F.col("split") == "test") | (F.col("split") == "train") & F.col("source").isin(cohorts[name]))
+        return MD.classify(MD.model_input(own), "logreg", tasks=("binary",), value=1.0).select(
+            F.lit(name).alias("train_cohort"), F.lit(sum(r["count"] for r in counts[name])).cast("long").alias("train_cells"),
+            F.col("source").alias("test_cohort"), "label", "prediction")
+
+    schema = "train_cohort string, train_cells long, test_cohort string, label int, prediction int"
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = reduce(DataFrame.unionByName, pool.map(tested, usable), spark.createDataFrame([], schema))
+    by = ["train_cohort", "test_cohort", "train_cells"]
+    return M.macro_from_confusion(M.confusion(rows, by), by).select(
+        "train_cohort", "test_cohort", "train_cells", F.col("rows").alias("test_cells"), "accuracy", "f1_macro", "positive_recall")
+
+
+def patient_cross_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Test every patient once by models that never saw it; a steadier estimate than one split of few patients."""
+    return write_cross_validation(spark, root, run_folder(spark, "cross-validation"), folds)
+
+
+def write_cross_validation(spark: SparkSession, root: str, out: str, folds: int = 5) -> DataFrame:
+    """Write every cell's held-out prediction with its fold, and the figures per fold, below ``out``."""
+    dealt = SP.patient_folds(merged_labels(spark, root), folds)
+    cells = written(stored_features(spark, root).join(dealt, "patient_id"), f"{out}/features")
+    sizes = cells.groupBy("fold").agg(*[F.count(c).alias(t) for t, (c, _k) in MD.TASKS.items()]).collect()
+
+    def held_out(fold: int) -> DataFrame | None:
+        tasks = [t for t in MD.TASKS if any(r[t] for r in sizes if r["fold"] == fold)
+                 and any(r[t] for r in sizes if r["fold"] != fold)]
+        if not tasks:
+            return None
+        parted = cells.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
+        return MD.classify(MD.model_input(parted), "logreg", tasks=tasks, value=1.0).withColumn("fold", F.lit(fold))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = [p for p in pool.map(held_out, range(folds)) if p is not None]
+    if not parts:
+        raise ValueError("no patients to hold out")
+    rows = written(reduce(DataFrame.unionByName, parts), f"{out}/predictions")
+    by = ["task", "fold"]
+    patients = rows.groupBy(*by).agg(F.countDistinct("patient_id").alias("patients"))
+    return written(M.macro_from_confusion(M.confusion(rows, by), by).join(patients, by).select(
+        *by, "patients", F.col("rows").alias("cells"), "accuracy", "f1_macro"), f"{out}/folds")
+
+
 # ----------------------------------------------------------------- networks
 
 def _task_tensors(spark: SparkSession, root: str, task: str):
