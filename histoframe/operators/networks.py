@@ -200,7 +200,7 @@ def fit_mlp(train: DataFrame, k: int, hidden=(256, 128), alpha: float = 1e-3,
     """Multilayer perceptron (ReLU hidden layers, L2 ``alpha``, no class weights).
 
     Stops after ``patience`` rounds without the training loss improving by
-    ``tol``; returns a scorer over rows with a ``features`` vector column.
+    ``tol``; returns the flat weights and the layer sizes.
     """
     ship_package(train.sparkSession)
     rows = stored(train.select("instance_id", vector_to_array("features").alias("x"),
@@ -219,12 +219,7 @@ def fit_mlp(train: DataFrame, k: int, hidden=(256, 128), alpha: float = 1e-3,
             wait += 1
             if wait >= patience:
                 break
-    final = flat
-
-    def score(df: DataFrame) -> DataFrame:
-        x = df.withColumn("x", vector_to_array("features")).drop("features")
-        return predict(x, final, sizes)
-    return score
+    return flat, sizes
 
 
 # ----------------------------------------------------------------- epoch trainer

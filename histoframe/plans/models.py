@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.arrays import argmax
 from ..operators import images as I
 from ..operators import augment as A
+from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import models as MD
 from ..operators import networks as N
@@ -25,7 +26,8 @@ from ..operators import scores as S
 from ..operators import splits as SP
 from ..operators.features import stored
 from ..session import run_folder
-from .common import assignment, merged_labels, written
+from ..sources.tables import read_table
+from .common import assignment, label_inputs, merged_labels, written
 from .images import features, stored_features
 
 OUTPUT = ["instance_id", "task", "split", "label", "probability", "prediction"]
@@ -65,9 +67,33 @@ def mlp_classifier(spark: SparkSession, root: str, hidden=(256, 128)) -> DataFra
 
 
 def classical_tuning(spark: SparkSession, root: str, families=None) -> DataFrame:
-    """Hold-out grid search of the five classical families on both tasks; all trials are written."""
-    trials, _ = MD.tune(inputs(spark, root), families=families)
-    return written(trials, run_folder(spark, "trials"))
+    """Hold-out grid search of the five classical families on both tasks; trials and best models are written."""
+    return write_tuning(spark, root, run_folder(spark, "tuning"), families)
+
+
+def write_tuning(spark: SparkSession, root: str, out: str, families=None) -> DataFrame:
+    """Write all trials of the grid search and each family's best fitted model below ``out``; returns the trials."""
+    cells = inputs(spark, root)
+    found, winners = MD.tune(cells, families=families)
+    trials = written(found, f"{out}/trials")
+    MD.save_winners(winners, trials, cells, f"{out}/models")
+    return trials
+
+
+def new_patch_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score the image files that no label refers to with the saved winners of the grid search."""
+    out = run_folder(spark, "tuning")
+    write_tuning(spark, root, out)
+    return score_new_patches(spark, root, f"{out}/models")
+
+
+def score_new_patches(spark: SparkSession, root: str, saved: str) -> DataFrame:
+    """Probabilities of unlabelled image files from the models that ``write_tuning`` saved in ``saved``."""
+    main, extra, _types = label_inputs(spark, root)
+    files = read_table(spark, root, "image_files")
+    new = files.join(L.orphan_image_files(files, main, extra).select("path"), "path", "left_semi")
+    images = stored(I.image_table(I.decode_files(new)).withColumnRenamed("pixels", "features"), "new-patches")
+    return MD.score_images(images, saved)
 
 
 def cohort_transfer(spark: SparkSession, root: str) -> DataFrame:

@@ -52,3 +52,25 @@ def test_search_keeps_every_trial_and_flags_first_best(inputs):
     scored = winners[("binary", "logreg")](
         MD.task_rows(inputs, "binary", "z").where(F.col("split") == "test"))
     assert scored.count() == inputs.where("split = 'test'").count()
+
+
+@pytest.mark.parametrize("family,value", [("logreg", 1.0), ("svm_rbf", 1.0), ("random_forest", 3),
+                                          ("grad_boost", 3), ("mlp", (8,))])
+def test_every_family_learns_and_survives_saving(spark, inputs, tmp_path, family, value):
+    scorer = MD.fit_family(inputs, family, "binary", value)
+    rows = MD.task_rows(inputs, "binary", "z").where(F.col("split") == "test")
+    scorer.save(spark, str(tmp_path / "model"))
+    again = {r.instance_id: r.probability for r in MD.Scorer.load(spark, str(tmp_path / "model"))(rows).collect()}
+    scored = MD.score_split(scorer, rows, "binary").collect()
+    assert all(again[r.instance_id] == r.probability and abs(sum(r.probability) - 1) < 1e-9 for r in scored)
+    assert np.mean([r.prediction == r.label for r in scored]) > 0.9
+
+
+def test_saved_winners_score_new_patches(spark, sf001, tmp_path):
+    from histoframe.plans import labels, models
+    models.write_tuning(spark, sf001, str(tmp_path / "tuning"), ["logreg"])
+    scored = models.score_new_patches(spark, sf001, str(tmp_path / "tuning" / "models"))
+    rows = scored.collect()
+    assert {(r.task, len(r.probability)) for r in rows} == {("binary", 2), ("multiclass", 4)}
+    assert len(rows) == 2 * len({r.path for r in rows}) <= 2 * labels.orphan_image_files(spark, sf001).count()
+    assert sorted(rows) == sorted(scored.collect())
