@@ -285,7 +285,7 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
     spark = tensors.sparkSession
     ship_package(spark)
     k = len(class_weights)
-    if not _exists(spark, f"{out}/input/_SUCCESS"):
+    if not path_exists(spark, f"{out}/input/_SUCCESS"):
         tensors.select("instance_id", "split", F.col("label").cast("int").alias("y"),
                        F.col("tensor").alias("x")).write.mode("overwrite").parquet(f"{out}/input")
     data = spark.read.parquet(f"{out}/input")
@@ -294,7 +294,7 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
     cfg = _config(sizes, lr, eps, class_weights, weight_decay=weight_decay)
     parts = max(1, data.rdd.getNumPartitions())
     start, flat, best_f1, best_epoch, wait = 1, flatten(init_mlp(sizes, seed)), -math.inf, 0, 0
-    if _exists(spark, f"{out}/log"):
+    if path_exists(spark, f"{out}/log"):
         hist = spark.read.parquet(f"{out}/log").orderBy("epoch").collect()
         for r in hist:
             if r["val_f1"] is not None and r["val_f1"] > best_f1:
@@ -335,7 +335,7 @@ HISTORY_SCHEMA = ("run string, epoch int, train_loss double, val_loss double, tr
                   "val_acc double, val_f1 double")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

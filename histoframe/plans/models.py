@@ -7,9 +7,11 @@ of the shared checkpoint root.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from ..operators import networks as N
 from ..operators import scores as S
 from ..operators import splits as SP
 from ..operators.features import stored
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from ..sources.tables import read_table
 from .common import assignment, label_inputs, merged_labels, written
 from .images import features, stored_features
@@ -182,9 +184,21 @@ def network_run(spark: SparkSession, root: str, task: str = "multiclass", lr: fl
                            epochs=epochs, augment=fresh if augment else None)
 
 
-def network_training(spark: SparkSession, root: str) -> DataFrame:
-    """Train the multiclass image network and return every logged epoch."""
-    return network_run(spark, root, "multiclass")
+def network_training(spark: SparkSession, root: str, epochs: int = 30) -> DataFrame:
+    """Train the multiclass image network and return every logged epoch.
+
+    A call after a stop goes on behind the last completed epoch if labels, image files and settings are the
+    same; a finished run is left alone and the next call trains anew. Only one such call may run at a time.
+    """
+    # Both tables have unique keys, so no two equal hashes cancel out.
+    seen = [rows.agg(F.bit_xor(F.xxhash64(*cols)), F.count(F.lit(1))).first() for rows, cols in (
+        (merged_labels(spark, root), ["instance_id", "patient_id", "image_name", "source", "cell_type", "is_cancerous"]),
+        (read_table(spark, root, "image_files"), ["path", "length", "modification_time"]))]
+    key = hashlib.sha256(repr((epochs, [tuple(s) for s in seen])).encode()).hexdigest()[:16]
+    runs = (f"{checkpoint_root(spark)}/network-training-{key}/{i}" for i in count(1))
+    out = next(run for run in runs if not N.path_exists(spark, f"{run}/finished"))
+    log = network_run(spark, root, "multiclass", out=out, epochs=epochs)
+    return written(log, f"{out}/finished")
 
 
 def _peaks(log: DataFrame) -> dict:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from histoframe.functions.arrays import argmax
 from histoframe.operators import networks as N
 from histoframe.operators.metrics import macro_metrics
+from histoframe.plans import models
 
 
 def test_epoch_figures_match_macro_metrics(spark):
@@ -44,3 +45,23 @@ def test_epoch_figures_match_macro_metrics(spark):
             num += -(1 - eps) * w[y] * logp[y] - (eps / 4) * (w * logp).sum()
             den += w[y]
         assert got[split]["loss"] == pytest.approx(num / den, rel=1e-9)
+
+
+def test_training_goes_on_after_a_stop(spark, sf0001, monkeypatch):
+    figures, calls = N._epoch_figures, []
+
+    def stopping(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return figures(*args)
+
+    monkeypatch.setattr(N, "_epoch_figures", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        models.network_training(spark, sf0001, epochs=4)
+    resumed = models.network_training(spark, sf0001, epochs=4).orderBy("epoch").collect()
+    assert [r.epoch for r in resumed] == [1, 2, 3, 4] and len(calls) == 5
+    unbroken = models.network_training(spark, sf0001, epochs=4).orderBy("epoch").collect()
+    assert len(calls) == 9
+    for a, b in zip(resumed, unbroken):
+        assert a.train_loss == pytest.approx(b.train_loss, rel=1e-6) and a.val_f1 == pytest.approx(b.val_f1)
