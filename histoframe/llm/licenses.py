@@ -2,8 +2,7 @@
 
 A rule is a regular expression over a text's words with a label, a priority and a confidence. The rules
 come from a table of license names and a few sentence forms in which licenses are named. A text is
-matched only where a keyword says that it may name a license at all, and a rule only where its own
-keyword occurs. Of overlapping detections, one that lies inside another of higher priority is dropped.
+matched only where it holds wording that some rule asks for, and a rule only where its own keyword occurs. Of overlapping detections, one that lies inside another of higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -76,7 +75,6 @@ NOTICES = [
 #: Phrases that always count, wherever their words stand consecutively.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
-GATE = "(?i)licen[sc]|spdx|all rights reserved|public domain|confidential and|released under|available under|published under"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 START, END = "\x01", "\x02"
@@ -90,6 +88,15 @@ def signature_rules() -> list[dict]:
             for rule in (*named, *NOTICES)]
 
 
+def _gate() -> str:
+    """A pattern that matches wherever a rule or a phrase does: what a sentence form says beside the name, or the whole notice."""
+    beside = [before or after.strip() for before, after in (form.split("(?:{0})") for form, _, _ in FORMS)]
+    return f" (?:{'|'.join([*beside, *(n[2] for n in NOTICES), *(words for _, words in PHRASES)])})"
+
+
+GATE = _gate()
+
+
 def _literal(rows: list[dict], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{kind}>>")
 
@@ -138,11 +145,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     words = F.regexp_extract_all(plain, F.lit(WORD), F.lit(0))
 
     def scan(w: Column) -> Column:
-        line = F.concat(F.lit(" "), F.translate(F.array_join(w["words"], " "), UPPER, LOWER), F.lit(" "))
-        found = let(line, lambda x: F.struct(_detections(x).alias("rules"), _phrase_places(x).alias("base")))
-        return F.struct(F.size(w["words"]).cast("long").alias("n_words"), F.when(w["named"], found).alias("found"))
+        line = F.concat(F.lit(" "), F.translate(F.array_join(w, " "), UPPER, LOWER), F.lit(" "))
+        found = let(line, lambda x: F.when(x.rlike(GATE), F.struct(_detections(x).alias("rules"), _phrase_places(x).alias("base"))))
+        return F.struct(F.size(w).cast("long").alias("n_words"), found.alias("found"))
 
-    scanned = docs.select(*keep, let(F.struct(words.alias("words"), plain.rlike(GATE).alias("named")), scan).alias("s"))
+    scanned = docs.select(*keep, let(words, scan).alias("s"))
     none = F.lit("")
     labels = lambda x: F.array_sort(F.array_distinct(F.transform(x, lambda d: d["label"])))
     base, rules = F.col("s.found.base"), F.col("s.found.rules")

@@ -85,6 +85,17 @@ def test_rules_are_many_and_compile():
         re.compile(r["pattern"])
 
 
+def test_gate_passes_whatever_a_rule_matches(spark, monkeypatch):
+    verbs = ["licensed", "licenced", "released", "distributed", "available", "published", "covered"]
+    texts = [f"This program is {verb}{gap}{link} the GPL v3" for verb in verbs for link in ("under", "by") for gap in (" ", "\n# ")]
+    texts += ["All rights\nreserved", "placed in the public\n domain", "Confidential\nand proprietary", "the MIT\nlicence", "no terms here",
+              "SPDX-License-Identifier: ISC", "License: the Zlib"]
+    gated = licenses.scan_licenses(table(spark, texts)).orderBy("doc_id").collect()
+    monkeypatch.setattr(licenses, "GATE", "")
+    assert gated == licenses.scan_licenses(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.doc_id for r in gated if not r.labels] == [texts.index("no terms here")]
+
+
 def test_fingerprints_follow_edits(spark):
     words = [f"w{i * i % 1009}" for i in range(400)]
     swapped = words[200:] + words[:200]
