@@ -1,8 +1,10 @@
 """License detection by ordered signature rules.
 
-A rule is a regular expression over a text's words with a label, a priority and a confidence. The rules
-come from a table of license names and a few sentence forms in which licenses are named. A text is
-matched only where it holds wording that some rule asks for, and a rule only where its own keyword occurs. Of overlapping detections, one that lies inside another of higher priority is dropped.
+A rule is a regular expression over a text's words with a label, a priority and a confidence. Some rules
+come from a table of license names and a few sentence forms in which licenses are named, others are
+sentences of the license texts themselves. A text is matched only where it holds wording that some rule
+asks for, and a rule only where its own keyword occurs. Of overlapping detections, one that lies inside
+another of higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import let
+from .license_texts import RESERVED, SIGNATURES
 
 #: label, keyword that gates its rules, names as they read once a text is cut into lower-case words.
 LICENSES = [
@@ -81,17 +84,24 @@ START, END = "\x01", "\x02"
 
 
 def signature_rules() -> list[dict]:
-    """Every rule: label, keyword, pattern, priority, confidence."""
+    """Every rule: label, keyword, pattern, priority, confidence.
+
+    A grant (priority 3 and more) includes a reservation of all rights just before it, which alone would
+    read as proprietary.
+    """
     named = [(label, keyword, form.format(name), priority, sure)
              for form, priority, sure in FORMS for label, keyword, name in LICENSES]
-    return [dict(zip(("label", "keyword", "pattern", "priority", "sure"), rule))
-            for rule in (*named, *NOTICES)]
+    texts = [(label, keyword, pattern, priority, 0.95) for keyword, label, pattern, priority in SIGNATURES]
+    return [{"label": label, "keyword": keyword, "pattern": f"{RESERVED}(?:{pattern})" if priority >= 3 else pattern,
+             "priority": priority, "sure": sure} for label, keyword, pattern, priority, sure in (*named, *texts, *NOTICES)]
 
 
 def _gate() -> str:
-    """A pattern that matches wherever a rule or a phrase does: what a sentence form says beside the name, or the whole notice."""
+    """A pattern that matches wherever a rule or a phrase does: what a sentence form
+    says beside the name, the keyword of a license text, or the whole notice."""
     beside = [before or after.strip() for before, after in (form.split("(?:{0})") for form, _, _ in FORMS)]
-    return f" (?:{'|'.join([*beside, *(n[2] for n in NOTICES), *(words for _, words in PHRASES)])})"
+    texts = sorted({keyword for keyword, *_ in SIGNATURES})
+    return f" (?:{'|'.join([*beside, *texts, *(n[2] for n in NOTICES), *(words for _, words in PHRASES)])})"
 
 
 GATE = _gate()

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from histoframe.llm import chat, licenses, mixing, order_minhash, sharding
+from histoframe.llm import chat, license_texts, licenses, mixing, order_minhash, sharding
 
 DOCS = "doc_id long, text string, source string, score string, shard string, block string, first string"
 
@@ -85,6 +85,31 @@ def test_rules_are_many_and_compile():
         re.compile(r["pattern"])
 
 
+def test_license_texts_without_a_name(spark):
+    bsd = ("# Copyright (c) 2001 A. Author.\n# All rights reserved.\n#\n# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:\n# 1. Redistributions of source code must retain the "
+           "above copyright notice, this list of conditions and the following disclaimer.\n# 2. Redistributions in binary form must reproduce the "
+           "above copyright notice, this list of conditions and the following disclaimer in the documentation.\n")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files "
+           "(the “Software”), to deal in the Software without restriction, subject to the following conditions:")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"
+    expected = {
+        bsd + end: "bsd-2-clause", bsd + "3. Neither the name of A nor the names of others may be used to endorse or promote products. " + end: "bsd-3-clause",
+        bsd + "3. All advertising materials mentioning features or use of this software must say so. " + end: "bsd-4-clause",
+        bsd[:210]: "bsd", mit: "mit", "All rights reserved. " + mit: "mit", isc: "isc", "All rights reserved.": "proprietary",
+        "All rights reserved. Licensed under the MIT licence": "mit", "All rights reserved. " + "word " * 60 + mit: "mit,proprietary",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa", "free and unencumbered software": "",
+        "under the terms of the GNU Affero General Public Licence as published by the Free Software Foundation, either version 3": "agpl-3.0"}
+    out = licenses.scan_licenses(table(spark, list(expected))).orderBy("doc_id").collect()
+    assert [r.labels for r in out] == list(expected.values())
+
+
+def test_signatures_hold_their_keywords():
+    for keyword, _, pattern, _ in license_texts.SIGNATURES:
+        assert keyword in pattern, keyword
+
+
 def test_gate_passes_whatever_a_rule_matches(spark, monkeypatch):
     verbs = ["licensed", "licenced", "released", "distributed", "available", "published", "covered"]
     texts = [f"This program is {verb}{gap}{link} the GPL v3" for verb in verbs for link in ("under", "by") for gap in (" ", "\n# ")]
