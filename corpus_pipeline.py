@@ -28,9 +28,19 @@ def decent_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates, and every document without words."""
-    groups = jaccard_join.similar_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows with the same doc_id and text count once. A row without a doc_id is a document like any other, but
+    comes last in its group. Documents without words are in no group and all stay.
+    """
+    # An id may be missing, or stand for several texts, so rows are told apart by a hash of both.
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.similar_groups(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("__row"), "component_id").distinct().join(
+        keyed.select("__row", F.col("doc_id").alias("id")).distinct(), "__row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "__row")).alias("first"))
+    return (keyed.join(first.select("first.__row"), "__row", "left_semi").dropDuplicates(["__row"])
+            .select(*docs.columns))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from histoframe.llm import hash_forest, jaccard_join, pieces, quality, toxicity
 from histoframe.llm.components import connected
 
@@ -57,6 +58,21 @@ def test_similar_groups_against_all_pairs(spark):
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(7, a), (7, a), (7, a), (3, a + " end"), (None, a), (None, b), (None, b + " end"), (None, b), (5, c), (5, d), (None, e), (9, e),
+            (11, ""), (12, None), (None, "")]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    out = corpus_pipeline.distinct_documents(spark, df, "")
+    assert out.columns == df.columns
+    kept = [(r.doc_id, r.text) for r in out.collect()]
+    bs = [row for row in kept if row in ((None, b), (None, b + " end"))]
+    assert len(bs) == 1
+    kept.remove(bs[0])
+    assert sorted(kept, key=str) == sorted([(3, a + " end"), (5, c), (5, d), (9, e), (11, ""), (12, None), (None, "")], key=str)
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (200, 200), (101, 99)]
     out = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
