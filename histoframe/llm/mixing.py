@@ -18,11 +18,20 @@ from .common import stored
 
 BUCKETS = 1024
 STEPS = 24
+#: Characters of scripts written without blanks: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = (r"[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u312F\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+            r"\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 
 
 def token_count(text: Column) -> Column:
-    """Pieces of a text between white space; an empty or null text counts as one."""
-    return F.size(F.split(F.coalesce(text, F.lit("")), r"\s+"))
+    """Pieces of a text between white space; an empty or null text counts as one.
+
+    Each character of a script written without blanks is a piece of its own.
+    """
+    text = F.coalesce(text, F.lit(""))
+    # Looking around every character is slow, so only texts that hold such scripts are cut that way.
+    return (F.when(text.rlike(UNSPACED), F.size(F.split(text, rf"\s+|(?<={UNSPACED})(?=\S)|(?<=\S)(?={UNSPACED})")))
+            .otherwise(F.size(F.split(text, r"\s+"))))
 
 
 def bisected_exponent(sources: DataFrame, max_repeats: float, entropy: float | None = None) -> float:

@@ -158,6 +158,12 @@ def test_mix_meets_weights_and_keeps_every_document(spark):
     assert all(0 <= r.place <= 1 for r in out)
 
 
+def test_tokens_of_scripts_without_blanks(spark):
+    texts = {"a b  c": 3, " a b": 3, "": 1, None: 1, "naïve café 한국어 텍스트": 4, "漢字仮名": 4, "ラーメン is 好き": 7, "x漢y 字": 4, "ภาษา": 4, "𠀀𠀁": 2}
+    out = table(spark, list(texts)).orderBy("doc_id").select(mixing.token_count(F.col("text"))).collect()
+    assert [r[0] for r in out] == list(texts.values())
+
+
 def test_mix_by_entropy_and_budget(spark):
     docs = table(spark, ["a b c d"] * 90, "x").union(table(spark, ["a b c d"] * 10, "y"))
     out = mixing.temperature_mix(docs.withColumn("doc_id", F.monotonically_increasing_id()), entropy=0.5, budget=200.0).collect()
