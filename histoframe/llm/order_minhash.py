@@ -1,6 +1,7 @@
 """Document fingerprints by order MinHash.
 
-A text is cut into units (up to 12 characters without white space), and every run of ``k`` units is
+A text's units are its words; a word of more than 12 characters, or a text without blanks, gives the 12
+characters at each of its positions, so that an edit changes only the units around it. Every run of ``k`` units is
 numbered by its occurrence, so repeats count. Hashing deals these numbered runs into bins. Each bin
 keeps its smallest few, puts them back into text order and hashes them as a tuple. Two texts agree in a
 bin when they share the same minimal runs in the same order, which follows their edit distance rather
@@ -16,7 +17,7 @@ from .common import let
 
 BINS = 64
 PICKED = 2
-UNIT = r"\S{1,12}"
+UNIT = r"(?=(\S{12}|(?<!\S)\S{1,11}(?!\S)))\S"
 
 
 def fingerprint(text: Column, k: int = 2, bins: int = BINS, picked: int = PICKED) -> Column:
@@ -24,7 +25,7 @@ def fingerprint(text: Column, k: int = 2, bins: int = BINS, picked: int = PICKED
 
     A null text counts as empty. A text of fewer than ``k`` units is one run.
     """
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(1))
     return let(units, lambda u: let(_runs(u, k), lambda r: let(_numbered(r), lambda n: _signature(n, bins, picked))))
 
 

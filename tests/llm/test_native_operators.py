@@ -134,6 +134,13 @@ def test_fingerprints_follow_edits(spark):
     assert same == 1 and 0.1 < half < 0.8 and other < half and empty == 1 and one == 0
 
 
+def test_fingerprints_of_texts_without_blanks(spark):
+    text = "".join(chr(0x4E00 + i * i % 5003) for i in range(1500))
+    docs = spark.createDataFrame([(text, text[:20] + "字" + text[20:])], "a string, b string")
+    like = order_minhash.likeness(order_minhash.fingerprint(F.col("a")), order_minhash.fingerprint(F.col("b")))
+    assert 0.6 < docs.select(like).first()[0] < 1
+
+
 def test_fingerprint_bins_against_plain_python(spark):
     """Occurrence numbers tell a repeated run from a single one."""
     docs = table(spark, ["a b a b a b", "a b a b", "a b"])
