@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import hash_forest, jaccard_join, licenses, mixing, pieces, quality, sharding, toxicity
+from . import decontamination, hash_forest, jaccard_join, licenses, mixing, pieces, quality, sharding, toxicity
 from .common import read
 
 
@@ -67,3 +67,11 @@ def _remainder(column: str, by: int):
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as ids of a public SentencePiece model, decoded again as a check."""
     return pieces.encode_documents(read(spark, root, "documents"), pieces.read_model())
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat benchmark items, and which items, before a model is tested on them."""
+    found = decontamination.contamination(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
