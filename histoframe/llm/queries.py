@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, hash_forest, jaccard_join, licenses, mixing, pieces, quality, sharding, toxicity
+from . import collocations, decontamination, hash_forest, jaccard_join, licenses, mixing, pieces, quality
+from . import sharding, toxicity
 from .common import read
 
 
@@ -75,3 +76,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language, to build a glossary or to notice boilerplate."""
+    return collocations.collocations(read(spark, root, "documents"))

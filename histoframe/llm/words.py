@@ -16,7 +16,7 @@ _STEP = 0x9E3779B97F4A7C15
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts as one block of UTF-8 bytes with A to Z in lower case and a line feed behind each text.
 
     Yields the number of the block's first text, the bytes and the place where each text starts. A missing
@@ -25,7 +25,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     first, held, waiting = 0, [], 0
     for i, text in enumerate(column):
         data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-        if held and waiting + len(data) > BLOCK:
+        if held and waiting + len(data) > size:
             yield first, *_block(held)
             first, held, waiting = i, [], 0
         held.append(data)
