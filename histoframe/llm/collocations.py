@@ -6,9 +6,10 @@ counted over the corpus. A shorter phrase occurs as often as the edges that begi
 node, plus the pieces that end in it. Where all that flows through a phrase goes on into one longer phrase,
 the path does not branch, and only the longer phrase is kept.
 
-Before edges are counted, a first pass counts words and pairs by the bucket of their hash. An edge also ends
-where the next pair's bucket holds fewer than the required occurrences, since no phrase that counts can lie
-across that place. This saves traffic and changes no result.
+Before edges are counted, a first pass counts runs of one to three words by the bucket of their hash. An edge
+also ends where the next run's bucket holds fewer than the required occurrences, since no phrase that counts can
+lie across that place. This saves traffic and changes no result. It saves little once a corpus holds more words
+per bucket than the required occurrences, which should therefore grow with the corpus.
 """
 
 from __future__ import annotations
@@ -26,10 +27,15 @@ from .common import stored
 from .words import find_words, hash_runs, hash_words, text_blocks
 
 LONGEST = 5
-#: A bucket is told by so many bits of a hash; the table of full buckets has one bit for each (16 MB).
-BUCKET_BITS = 27
+#: A bucket is told by so many bits of a hash; the table of full buckets has one bit for each (32 MB).
+BUCKET_BITS = 28
+#: Buckets are counted in ranges of 2 ** 16.
+RANGE_BITS = 16
+RANGES = 1 << (BUCKET_BITS - RANGE_BITS)
 #: Bytes of text whose edges are counted together in a task.
 TOGETHER = 1 << 22
+#: Different edges that a task counts before it hands them on.
+WAITING = 1 << 18
 
 _BREAK = np.array([chr(b) in ".,;:!?\n\x0b\x0c\r" for b in range(256)])
 _GAP = _BREAK | np.array([chr(b) in " \t" for b in range(256)])
@@ -52,47 +58,90 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
         opens[np.searchsorted(begins, np.flatnonzero(_BREAK[data]))] = True
         opens[-1] = True
         words = hash_words(data, begins, ends)
-        of_length = lambda n, words=words, doc=doc: hash_runs(words, n) ^ salts[doc[:max(0, len(words) - n + 1)]]
+        of_length = lambda n, words=words, doc=doc: hash_runs(words, n) ^ salts[doc[:max(0, len(words) - max(n, 1) + 1)]]
         yield data, begins, ends, doc, ~opens[1:], of_length
 
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of 1 to 3 words by bucket, a row per range of buckets: their places in it and how often each occurs."""
+    edges = np.arange(RANGES + 1, dtype=np.int64) << RANGE_BITS
     for batch in batches:
         for _, _, _, _, joins, of_length in _runs(batch):
-            hashes = np.concatenate((of_length(1), of_length(2)[joins[:-1]]))
-            bucket, n = np.unique((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(n.astype(np.int32))], names=["bucket", "n"])
+            pairs = joins[:-1]
+            hashes = np.concatenate((of_length(1), of_length(2)[pairs], of_length(3)[pairs[:-1] & pairs[1:]]))
+            bucket, n = np.unique((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32), return_counts=True)
+            cuts = np.searchsorted(bucket, edges).astype(np.int32)
+            filled = pa.array(cuts[1:] > cuts[:-1])
+            columns = [pa.array(np.arange(RANGES, dtype=np.int32))]
+            for values in (bucket.astype(np.uint16), n.astype(np.uint32)):  # the low 16 bits are the place
+                columns.append(pa.Array.from_buffers(pa.binary(), RANGES, [
+                    None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]))
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "place", "n"]).filter(filled)
+
+
+def _full_buckets(least: int):
+    """One bit for each bucket of a range that holds ``least`` occurrences; rows come sorted by range."""
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, counts = None, np.zeros(1 << RANGE_BITS, np.int64)
+
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([held], pa.int32()), pa.array(
+                [np.packbits(counts >= least, bitorder="little").tobytes()])], names=["range", "bits"])
+
+        for batch in batches:
+            for number, place, n in zip(*(batch.column(c) for c in ("range", "place", "n"))):
+                if number.as_py() != held:
+                    if held is not None:
+                        yield bits()
+                    held = number.as_py()
+                    counts[:] = 0
+                counts[np.frombuffer(place.as_py(), np.uint16)] += np.frombuffer(n.as_py(), np.uint32)
+        if held is not None:
+            yield bits()
+    return full
 
 
 def _edges(full):
     def is_full(hashes: np.ndarray) -> np.ndarray:
         bucket = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        return (full.value[bucket >> 6] >> (bucket & 63).astype(np.uint64)) & np.uint64(1) != 0
+        return (full.value[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 != 0
+
+    def rows(counts: dict[int, list]) -> pa.RecordBatch:
+        columns = list(zip(*counts.values())) or [()] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))],
+                                          names=["lang", "phrase", "n"])
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, list] = {}
         for batch in batches:
-            langs = batch.column("lang")
+            langs = batch.column("lang").to_pylist()
             for data, begins, ends, doc, joins, of_length in _runs(batch):
                 hashes = of_length(1)
                 length = is_full(hashes).astype(np.int64)  # 0: a word too rare for any phrase, which only counts
                 on = length > 0
-                joins[:-1] &= is_full(of_length(2))
+                hashes[~on] = of_length(0)[~on]
+                pairs = joins[:-1] & is_full(of_length(2))
+                triples = pairs[:-1] & pairs[1:] & is_full(of_length(3))
                 for n in range(2, LONGEST + 1):
-                    on = on[:len(begins) - n + 1] & joins[n - 2:len(begins) - 1]
+                    more = pairs if n == 2 else triples[n - 3:]
+                    on = on[:len(more)] & more
                     at = np.flatnonzero(on)
                     length[at] = n
                     hashes[at] = of_length(n)[at]
-                rare = length == 0
-                _, at, count = np.unique(hashes[~rare], return_index=True, return_counts=True)
-                at = np.flatnonzero(~rare)[at]
+                edge, at, many = np.unique(hashes, return_index=True, return_counts=True)
                 text = data.tobytes()
-                phrases = [b" ".join(text[b:e].split()).decode("utf-8", "replace")
-                           for b, e in zip(begins[at].tolist(), ends[at + length[at] - 1].tolist())]
-                _, other, others = np.unique(doc[rare], return_index=True, return_counts=True)
-                places = np.concatenate((doc[at], doc[rare][other]))
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(places)), pa.array(phrases + [None] * len(other), pa.string()),
-                     pa.array(np.concatenate((count, others)), pa.int64())], names=["lang", "phrase", "n"])
+                spans = zip(edge.tolist(), doc[at].tolist(), begins[at].tolist(),
+                            ends[at + np.maximum(length[at], 1) - 1].tolist(), length[at].tolist(), many.tolist())
+                for key, i, begin, end, words, n in spans:
+                    if key in counts:
+                        counts[key][2] += n
+                    else:
+                        phrase = b" ".join(text[begin:end].split()).decode("utf-8", "replace") if words else None
+                        counts[key] = [langs[i], phrase, n]
+                if len(counts) > WAITING:
+                    yield rows(counts)
+                    counts.clear()
+        yield rows(counts)
     return edges
 
 
@@ -101,11 +150,13 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    full = (texts.mapInArrow(_bucket_counts, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).groupBy(F.expr("bucket >> 6").alias("slot"))
-            .agg(F.expr("bit_or(shiftleft(1L, bucket & 63))").alias("bits")).toPandas())
-    table = np.zeros(1 << (BUCKET_BITS - 6), np.uint64)
-    table[full["slot"].to_numpy(np.int64)] = full["bits"].to_numpy(np.int64).view(np.uint64)
+    full = (texts.mapInArrow(_bucket_counts, "range int, place binary, n binary")
+            .repartition("range").sortWithinPartitions("range")
+            .mapInArrow(_full_buckets(least), "range int, bits binary"))
+    table = np.zeros((RANGES, (1 << RANGE_BITS) // 8), np.uint8)
+    for row in full.collect():  # one of RANGES rows, 8 KB each
+        table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
+    table = table.reshape(-1)
     edges = stored(texts.mapInArrow(_edges(spark.sparkContext.broadcast(table)), "lang string, phrase string, n long")
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-edges")
     totals = edges.groupBy("lang").agg(F.sum("n").alias("n"))

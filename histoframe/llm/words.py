@@ -68,10 +68,10 @@ def hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` consecutive words, by its first word."""
+    """A hash of every run of ``length`` consecutive words, by its first word. Runs of no words have one hash."""
     if len(words) < length:
         return np.empty(0, np.uint64)
-    total = np.full(len(words) - length + 1, length, np.uint64)
+    total = np.full(len(words) - max(length, 1) + 1, length, np.uint64)
     for i in range(length):
         total += words[i:len(words) - length + 1 + i] * np.uint64(pow(_STEP, i + 1, 2**64))
     return _mixed(total)
