@@ -7,7 +7,11 @@ head and asks for more matches before a pair is verified.
 
 Equal sets count once. Pairs are not listed within groups of copies: each set is first compared with the
 most central ones that it meets, and what that links is one component. Only pairs between components are then searched in
-full, so no link between components is missed.
+full, so no link between components is missed. A set that shares many shingles with a large component is paired
+with each of its members once, not once for every shingle.
+
+Before two texts are brought together, bitmaps of their shingles are. Where these differ in more places than the
+sets may differ in shingles, the pair is dropped.
 """
 
 from __future__ import annotations
@@ -34,7 +38,9 @@ WINDOW = 1 << 21
 #: The most matches that a head may ask for, and what verifying a pair costs next to looking up a shingle.
 MOST_MATCHES = 32
 VERIFY_COST = 10.0
-#: Up to so many document ids (16 bytes each) are sent to every task to pick texts out.
+#: Bits of a set's bitmap for each of its shingles.
+BITS = 4
+#: Up to so many keys of documents (24 bytes each) are sent to every task to pick texts out.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -56,7 +62,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batch(len(many[many]), token=token[many].view(np.int64), count=count[many])
 
     for batch in batches:
-        ids, classes, sizes = batch.column("doc_id"), [], []
+        classes, sizes = [], []
         for text in batch.column("text"):
             found = shingles(text.as_py())
             classes.append(_class_of(found))
@@ -68,12 +74,13 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if waiting > WINDOW:
                     yield counts()
                     waiting = 0
-        yield _batch(len(ids), doc_id=ids, set=np.array(classes, np.int64), size=np.array(sizes, np.int64))
+        yield _batch(len(batch), doc_id=batch.column("doc_id"), text_hash=batch.column("text_hash"),
+                     set=np.array(classes, np.int64), size=np.array(sizes, np.int64))
     yield counts()
 
 
 def _batch(rows: int, **columns) -> pa.RecordBatch:
-    names = ("doc_id", "set", "size", "token", "count")
+    names = ("doc_id", "text_hash", "set", "size", "token", "count")
     return pa.RecordBatch.from_arrays([pa.array(columns[n], pa.int64()) if n in columns else pa.nulls(rows, pa.int64())
                                        for n in names], names=list(names))
 
@@ -92,11 +99,39 @@ def _head(found: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np
     return found[order[:spare + best]], int(best)
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's size and bitmap: a bit says whether an odd number of its shingles fall on it."""
+    for batch in batches:
+        rows = []
+        for text in batch.column("text"):
+            found = shingles(text.as_py())
+            bits = max(64, 1 << (BITS * len(found) - 1).bit_length())
+            odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+            rows.append((len(found), np.packbits(odd.astype(bool), bitorder="little").tobytes()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("set"), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
+            names=["set", "size", "bits"])
+
+
+def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose bitmaps allow them to be similar: every differing bit is a shingle of one set alone."""
+    for batch in batches:
+        keep = []
+        for n, m, x, y in zip(*(batch.column(c) for c in ("size_a", "size_b", "bits_a", "bits_b"))):
+            both = n.as_py() + m.as_py()
+            x, y = (np.frombuffer(v.as_py(), np.uint8) for v in (x, y))
+            short = min(len(x), len(y))  # a longer bitmap folds to the shorter one's length
+            folded = [np.bitwise_xor.reduce(v.reshape(-1, short), axis=0) for v in (x, y)]
+            apart = int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+            keep.append(apart <= both - 2 * -(-SIMILAR * both // (100 + SIMILAR)))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for batch in batches:
         keep = []
-        for left, right in zip(batch.column("left_text"), batch.column("right_text")):
+        for left, right in zip(batch.column("text_a"), batch.column("text_b")):
             x, y = shingles(left.as_py()), shingles(right.as_py())
             both = len(x) + len(y) - len(np.union1d(x, y))
             keep.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
@@ -107,15 +142,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text; the rest is ignored).
 
     ``component_id`` is the smallest doc_id that can be reached by links between similar sets. A text
-    without words has no shingles and is linked with nothing. Shingles and sets are told apart by 64-bit
-    hashes.
+    without words has no shingles and is linked with nothing. A row without doc_id links others like any row,
+    but only names a component (as null) if none of its rows has one. Rows that share a doc_id are told apart by
+    their texts. Shingles and sets are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", "text")
-    longs = "doc_id long, set long, size long, token long, count long"
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    longs = "doc_id long, text_hash long, set long, size long, token long, count long"
     described = stored(texts.mapInArrow(_described, longs), "shingle-sets")
-    members = described.where("set is not null").select("doc_id", "set", "size")
+    members = described.where("set is not null").select("doc_id", "text_hash", "set", "size")
 
     frequent = (described.where("token is not null").groupBy("token").agg(F.sum("count").alias("count"))
                 .orderBy(F.desc("count"), "token").limit(FREQUENT).toPandas())
@@ -152,10 +188,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     tried = stored(_with_hubs(postings), "pairs")
     links = stored(_verified(tried, members, texts), "links")
-    grouped = connected(links)
-    rest = stored(_between(postings, grouped).join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_verified(rest, members, texts), "links")
-    roots = connected(links.union(more)).withColumnRenamed("node", "set")
+    rest = stored(_between(postings, connected(links)).join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stored(_verified(rest, members, texts), "links"))
+    roots = connected(links).withColumnRenamed("node", "set")
 
     placed = members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     lowest = placed.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -166,13 +201,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared over their whole texts."""
+    bitmaps = stored(_texts_of(pairs, members, texts).mapInArrow(_bitmaps, "set long, size long, bits binary"), "bitmaps")
+    likely = stored(_with_both(pairs, bitmaps).mapInArrow(_maybe_similar, "a long, b long"), "pairs")
+    return _with_both(likely, _texts_of(likely, members, texts)).mapInArrow(_links, "a long, b long")
+
+
+def _texts_of(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set, text`` of the sets in ``pairs``, by the first document of each."""
     named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    firsts = stored(members.join(named, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")), "named")
+    firsts = stored(members.join(named, "set").groupBy("set").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
+                    .select("set", F.col("row.text_hash").alias("hash"), F.col("row.doc_id").alias("id")), "named")
     if firsts.count() <= BROADCAST_ROWS:  # else the texts are shuffled
         firsts = F.broadcast(firsts)
-    found = stored(texts.join(firsts, "doc_id").select("set", "text"), "texts")
-    side = lambda key, name: found.select(F.col("set").alias(key), F.col("text").alias(name))
-    return pairs.join(side("a", "left_text"), "a").join(side("b", "right_text"), "b").mapInArrow(_links, "a long, b long")
+    same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    return texts.join(firsts, same).groupBy("set").agg(F.first("text").alias("text"))  # rows may be repeated
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other columns of ``sets`` for both."""
+    side = lambda end: sets.select(F.col("set").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in sets.columns if c != "set"])
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def _meets(size_a: str, size_b: str, at_a: str, at_b: str, matches_a: str, matches_b: str) -> str:
@@ -196,7 +244,8 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
     row = F.struct("central", "set", "size", "matches", "at")
     pairs = (postings.join(central, "set").withColumn("hub", F.max(row).over(Window.partitionBy("token")))
              .where("hub.set != set").where(_meets("size", "hub.size", "at", "hub.at", "matches", "hub.matches"))
-             .groupBy("set", F.col("hub.set").alias("hub")).agg(F.count("*").alias("shared")))
+             .groupBy("set", F.col("hub.set").alias("hub"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("matches", "hub.matches")).alias("least")).where("shared >= least"))
     likeliest = Window.partitionBy("set").orderBy(F.desc("shared"), "hub")
     return (pairs.withColumn("nth", F.row_number().over(likeliest)).where("nth <= 2")
             .select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct())
@@ -205,16 +254,37 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
 def _between(postings: DataFrame, grouped: DataFrame) -> DataFrame:
     """All pairs of sets in different components that share as many early shingles as they must.
 
-    The members of a shingle's main component are never paired with each other.
+    A shingle's main component holds most of its sets, and its members are never paired with each other.
     """
     held = postings.join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     main = (held.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token")
-            .agg(F.count("*").alias("roots"), F.max_by("root", "n").alias("main")).where("roots > 1"))
-    held = stored(held.join(main.select("token", "main"), "token").withColumn("main", F.expr("root = main")), "shingle-groups")
-    side = lambda df, end: df.select(*[F.col(c).alias(c if c == "token" else c + end) for c in df.columns])
-    return (side(held.where("not main"), "_a").join(side(held, "_b"), "token")
-            .where("root_a != root_b and (main_b or set_a < set_b)")
-            .where(_meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b"))
-            .groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
-            .where("shared >= matches").select("a", "b"))
+            .agg(F.count("*").alias("roots"), F.max_by(F.struct("root", "n"), "n").alias("main"))
+            .where("roots > 1").select("token", F.col("main.root").alias("main"), F.col("main.n").alias("in_main")))
+    held = stored(held.join(main, "token"), "shingle-groups")
+    outside, inside = held.where("root != main"), held.where("root = main")
+
+    # Pairs of an outside set and a main component, as far as its smallest member and the fewest matches in it allow.
+    sizes = held.select("root", "set", "size", "matches").distinct()
+    bounds = sizes.groupBy(F.col("root").alias("main")).agg(
+        F.count("*").alias("members"), F.min("size").alias("least_size"), F.min("matches").alias("least"))
+    smallest = f"greatest(least_size, ceil({SIMILAR} * size / 100))"
+    whole = stored(outside.join(bounds, "main").withColumn("least", F.least("least", "matches"))
+                   .where(f"at < size + least - ceil({SIMILAR} * (size + {smallest}) / {100 + SIMILAR})")
+                   .groupBy("set", "size", "main", "members", "least")
+                   .agg(F.count("*").alias("shared"), F.sum("in_main").alias("by_shingle"))
+                   .where("shared >= least and by_shingle > members").select("set", "size", "main"), "whole-groups")
+    member = sizes.select(F.col("root").alias("main"), F.col("set").alias("other"), F.col("size").alias("other_size"))
+    of_whole = (whole.join(member, "main")
+                .where(f"100 * size >= {SIMILAR} * other_size and 100 * other_size >= {SIMILAR} * size").select("set", "other"))
+
+    side = lambda rows, end: rows.select(*[F.col(c).alias(c if c == "token" else c + end)
+                                           for c in ("token", "set", "size", "matches", "at", "root")])
+    meets = _meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b")
+    few = outside.join(whole, ["set", "main"], "left_anti")
+    shared = side(few, "_a").join(side(inside, "_b"), "token").where(meets).union(
+        side(outside, "_a").join(side(outside, "_b"), "token").where("root_a != root_b and set_a < set_b").where(meets))
+    of_shingles = (shared.groupBy("set_a", "set_b")
+                   .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
+                   .where("shared >= matches").select("set_a", "set_b"))
+    pairs = of_whole.union(of_shingles).toDF("x", "y")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

@@ -58,6 +58,29 @@ def test_similar_groups_against_all_pairs(spark):
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
+def test_similar_groups_in_a_large_group_of_edited_copies(spark):
+    """Most copies are too far from the most central ones, and some link only to others of their kind."""
+    rng = random.Random(7)
+    base = prose(rng, 120).split()
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for _ in range(i % 6):
+            words[rng.randrange(len(words))] = f"edit{i}x{rng.random()}"
+        texts.append(" ".join(words))
+    # Rows without an id link others, and one id may stand for several texts.
+    texts = [(i, t) for i, t in enumerate(texts)] + [(None, texts[3]), (5, prose(rng, 50)), (900, prose(rng, 50))]
+    texts += [(None, texts[-1][1] + " end"), (None, prose(rng, 50))]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    out = jaccard_join.similar_groups(df).collect()
+    want = groups([t for _, t in texts])
+    lowest = {}
+    for i, (_, root) in want.items():
+        lowest[root] = min((x for x in (lowest.get(root), texts[i][0]) if x is not None), default=None)
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in out), key=str) == sorted(
+        ((texts[i][0], n, lowest[root]) for i, (n, root) in want.items()), key=str)
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     a, b, c, d, e = (prose(rng, 60) for _ in range(5))
