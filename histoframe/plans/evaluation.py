@@ -15,6 +15,7 @@ from ..functions.lookup import literal_map
 from ..operators import metrics as M
 from ..operators import scores as S
 from ..session import run_folder
+from ..sources.merged_table import merge_rows
 from ..sources.tables import read_table
 from .common import merged_labels, written
 from .labels import LABEL_INGEST_SQL
@@ -27,15 +28,21 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return S.current_scores(read_table(spark, root, "model_scores"))
 
 
-def score_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current scores: latest valid row per (instance_id, task, model); invalid rows go to quarantine."""
-    return write_scores(read_table(spark, root, "model_scores"), run_folder(spark, "scores"))
+def score_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current scores: latest valid row per (instance_id, task, model); invalid rows go to quarantine.
+
+    ``table`` names the folder of a current-score table to merge into; without it, a new one is made.
+    """
+    return write_scores(read_table(spark, root, "model_scores"), run_folder(spark, "scores"), table)
 
 
-def write_scores(scores: DataFrame, out: str) -> DataFrame:
-    """Write the current-score table and the quarantine of ``scores`` below ``out``; returns the current scores."""
+def write_scores(scores: DataFrame, out: str, table: str | None = None) -> DataFrame:
+    """Merge ``scores`` into the current-score table and write their quarantine below ``out``; returns the table.
+
+    The table is the folder ``table``, or lies below ``out``. Scores may come in any order and more than once.
+    """
     written(S.quarantine_scores(scores), f"{out}/score_quarantine")
-    return written(S.current_scores(scores), f"{out}/current_scores", by="task")
+    return merge_rows(scores, table or f"{out}/current_scores", S.KEY, S.current_scores)
 
 
 def score_quarantine(spark: SparkSession, root: str) -> DataFrame:
