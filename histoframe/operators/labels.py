@@ -19,6 +19,8 @@ MERGED_COLUMNS = ["instance_id", "patient_id", "image_name", "source", "cell_typ
 COMPARED = ["patient_id", "image_name", "cell_type", "is_cancerous", "source"]
 BINARY_NAMES = {0: "non-cancerous", 1: "cancerous"}
 
+QUARANTINE_COLUMNS = ["instance_id", "patient_id", "source", "image_name", "cell_type", "is_cancerous", "reason"]
+
 
 def tag_cohorts(main: DataFrame, extra: DataFrame | None) -> DataFrame:
     """Union of both label files with a ``source`` column; raw names dropped."""
@@ -76,10 +78,8 @@ def quarantine_labels(main: DataFrame, extra: DataFrame | None) -> DataFrame:
     conflicts = (rows.where(F.col("reason").isNull())
                  .join(conflict_ids, "instance_id", "left_semi")
                  .withColumn("reason", F.lit("conflict")))
-    out = ["instance_id", "patient_id", "source", "image_name", "cell_type",
-           "is_cancerous", "reason"]
-    return rows.where(F.col("reason").isNotNull()).select(*out).unionByName(
-        conflicts.select(*out)).distinct()
+    return rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).unionByName(
+        conflicts.select(*QUARANTINE_COLUMNS)).distinct()
 
 
 def preview(merged: DataFrame, n: int = 5) -> DataFrame:

@@ -5,8 +5,9 @@ round broadcasts the weights, every partition runs mini-batch Adam steps
 over its own rows, and the new weights are the row-weighted average of the
 partitions' results. Partial weight vectors are summed by chunk with a
 Spark aggregation, so the driver only ever holds one copy of the model.
-Rows are hash-partitioned by cell and ordered by a seeded hash per round,
-which makes a run repeatable for a fixed partition count.
+Rows are dealt over partitions and put into a seeded random order once, when
+they are stored; each round mixes them anew inside its tasks, batch by batch.
+No round moves a training row between tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +102,8 @@ def _round_batches(batches, flat, cfg):
     v = [np.zeros_like(p) for p in params]
     weights = np.asarray(cfg["class_weights"], dtype=np.float64)
     step, n, loss_sum, correct = 0, 0, 0.0, 0
+    context = TaskContext.get()
+    mixed = np.random.default_rng([*cfg["order"], context.partitionId() if context else 0])
     b1, b2, lr, bs = 0.9, 0.999, cfg["lr"], cfg["batch_size"]
     for batch in batches:
         cnt = batch.num_rows
@@ -108,8 +112,9 @@ def _round_batches(batches, flat, cfg):
         x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(np.float64) \
             .reshape(cnt, sizes[0])
         y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
+        order = mixed.permutation(cnt)
         for s in range(0, cnt, bs):
-            xb, yb = x[s:s + bs], y[s:s + bs]
+            xb, yb = x[order[s:s + bs]], y[order[s:s + bs]]
             acts, p = forward(params, xb)
             loss, g = smoothed_ce(p, yb, weights, cfg["eps"])
             denom = weights[yb].sum()
@@ -146,7 +151,8 @@ def _round_batches(batches, flat, cfg):
 def train_round(rows: DataFrame, flat: np.ndarray, cfg: dict) -> tuple[np.ndarray, dict]:
     """One round: local Adam epochs per partition, then the row-weighted average.
 
-    ``rows`` has ``x`` (array<float|double>) and ``y`` (int). Returns the new
+    ``rows`` has ``x`` (array<float|double>) and ``y`` (int); ``cfg["order"]`` seeds the order in which each
+    task takes the rows of an Arrow batch. Returns the new
     flat weights and the round's training figures (mean loss and accuracy
     measured during the local steps).
     """
@@ -183,36 +189,37 @@ def predict(rows: DataFrame, flat: np.ndarray, sizes: list[int], in_col: str = "
     return rows.mapInArrow(lambda it: _predict_batches(it, flat, sizes, keep, in_col), schema)
 
 
-def shuffled(rows: DataFrame, partitions: int, seed: int, epoch: int) -> DataFrame:
-    """Rows hash-partitioned by cell and ordered by a seeded hash of (seed, epoch, cell)."""
-    return rows.repartition(partitions, "instance_id").sortWithinPartitions(
-        F.xxhash64(F.lit(seed), F.lit(epoch), F.col("instance_id")))
+def dealt(rows: DataFrame, seed: int) -> DataFrame:
+    """Rows dealt over partitions by cell and put into a seeded random order, to be stored once.
+
+    Training reads the stored rows partition by partition and only mixes them anew inside its tasks.
+    """
+    return rows.repartition("instance_id").sortWithinPartitions(F.xxhash64(F.lit(seed), F.col("instance_id")))
 
 
 def _config(sizes, lr, eps, weights, l2=0.0, weight_decay=0.0, batch_size=64):
     return {"sizes": sizes, "lr": lr, "eps": eps, "class_weights": list(weights), "l2": l2,
-            "weight_decay": weight_decay, "batch_size": batch_size}
+            "weight_decay": weight_decay, "batch_size": batch_size, "order": (0, 0)}
 
 
 def fit_mlp(train: DataFrame, k: int, hidden=(256, 128), alpha: float = 1e-3,
             max_rounds: int = 300, patience: int = 12, tol: float = 1e-4, lr: float = 1e-3,
-            seed: int = 0, partitions: int | None = None):
+            seed: int = 0):
     """Multilayer perceptron (ReLU hidden layers, L2 ``alpha``, no class weights).
 
     Stops after ``patience`` rounds without the training loss improving by
     ``tol``; returns the flat weights and the layer sizes.
     """
     ship_package(train.sparkSession)
-    rows = stored(train.select("instance_id", vector_to_array("features").alias("x"),
-                               F.col("label").cast("int").alias("y")), "mlp-train")
+    rows = stored(dealt(train.select("instance_id", vector_to_array("features").alias("x"),
+                                     F.col("label").cast("int").alias("y")), seed), "mlp-train")
     width = len(rows.select("x").first()[0])
     sizes = [width, *hidden, k]
     flat = flatten(init_mlp(sizes, seed))
-    parts = partitions or max(1, rows.rdd.getNumPartitions())
     cfg = _config(sizes, lr, 0.0, np.ones(k), l2=alpha)
     best, wait = math.inf, 0
     for r in range(max_rounds):
-        flat, stats = train_round(shuffled(rows, parts, seed, r), flat, cfg)
+        flat, stats = train_round(rows, flat, cfg | {"order": (seed, r)})
         if stats["train_loss"] < best - tol:
             best, wait = stats["train_loss"], 0
         else:
@@ -280,19 +287,18 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
     The log and the weights of the last and the best epoch are written after
     every epoch, and a rerun with the same ``out`` resumes after the last
     completed epoch. ``augment(epoch) -> DataFrame`` may supply fresh
-    training rows per epoch. Returns the logged history.
+    training rows per epoch. Rows are shuffled once, when they are stored. Returns the logged history.
     """
     spark = tensors.sparkSession
     ship_package(spark)
     k = len(class_weights)
     if not path_exists(spark, f"{out}/input/_SUCCESS"):
-        tensors.select("instance_id", "split", F.col("label").cast("int").alias("y"),
-                       F.col("tensor").alias("x")).write.mode("overwrite").parquet(f"{out}/input")
+        dealt(tensors.select("instance_id", "split", F.col("label").cast("int").alias("y"),
+                             F.col("tensor").alias("x")), seed).write.mode("overwrite").parquet(f"{out}/input")
     data = spark.read.parquet(f"{out}/input")
     width = len(data.select("x").first()[0])
     sizes = [width, *hidden, k]
     cfg = _config(sizes, lr, eps, class_weights, weight_decay=weight_decay)
-    parts = max(1, data.rdd.getNumPartitions())
     start, flat, best_f1, best_epoch, wait = 1, flatten(init_mlp(sizes, seed)), -math.inf, 0, 0
     if path_exists(spark, f"{out}/log"):
         hist = spark.read.parquet(f"{out}/log").orderBy("epoch").collect()
@@ -307,11 +313,11 @@ def train_network(tensors: DataFrame, task: str, run: str, out: str, class_weigh
     for epoch in range(start, epochs + 1):
         if wait >= patience:
             break
-        cfg["lr"] = cosine_rate(lr, epoch, epochs)
+        cfg |= {"lr": cosine_rate(lr, epoch, epochs), "order": (seed, epoch)}
         train = data.where(F.col("split") == "train")
         if augment is not None:
             train = augment(epoch)
-        flat, _ = train_round(shuffled(train, parts, seed, epoch), flat, cfg)
+        flat, _ = train_round(train, flat, cfg)
         scored = predict(data.where(F.col("split").isin("train", "val")).withColumnRenamed(
             "y", "label"), flat, sizes)
         fig = _epoch_figures(scored, k, eps, class_weights)

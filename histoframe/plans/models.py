@@ -28,6 +28,7 @@ from ..operators import scores as S
 from ..operators import splits as SP
 from ..operators.features import stored
 from ..session import checkpoint_root, run_folder
+from ..sources.merged_table import merge_rows
 from ..sources.tables import read_table
 from .common import assignment, label_inputs, merged_labels, written
 from .images import features, stored_features
@@ -152,9 +153,11 @@ def write_cross_validation(spark: SparkSession, root: str, out: str, folds: int
 
 # ----------------------------------------------------------------- networks
 
-def _task_tensors(spark: SparkSession, root: str, task: str):
-    f = stored_features(spark, root)
+def _task_tensors(spark: SparkSession, root: str, task: str, cells: DataFrame | None = None):
+    """Network inputs of a task from the feature table ``cells``, which is built if none is given."""
+    f = cells if cells is not None else stored_features(spark, root)
     stats = I.norm_stats(f)
+    stats = spark.createDataFrame(stats.collect(), stats.schema)  # one row per channel, read once
     tensors = I.network_tensors(f, stats)
     label = "label_binary" if task == "binary" else "label_multiclass"
     merged = merged_labels(spark, root)
@@ -166,18 +169,17 @@ def _task_tensors(spark: SparkSession, root: str, task: str):
 
 def network_run(spark: SparkSession, root: str, task: str = "multiclass", lr: float = 1e-3,
                 augment: bool = False, seed: int = 0, out: str | None = None,
-                epochs: int = 30) -> DataFrame:
-    """One training run of the image network; returns its epoch log."""
-    f, stats, tensors, weights, label = _task_tensors(spark, root, task)
+                epochs: int = 30, cells: DataFrame | None = None) -> DataFrame:
+    """One training run of the image network on the feature table ``cells``; returns its epoch log."""
+    f, stats, tensors, weights, label = _task_tensors(spark, root, task, cells)
     run = f"net-{task}-lr{lr:g}-{'aug' if augment else 'plain'}-s{seed}"
     out = out or run_folder(spark, run)
+    if augment:
+        known = F.col("is_cancerous" if task == "binary" else "cell_type").isNotNull()
+        images = stored(N.dealt(f.where(known & (F.col("split") == "train")), seed), "training-images")
 
     def fresh(epoch: int) -> DataFrame:
-        prep = A.prepare_epoch(f.where(F.col(label.replace("label_", "")
-                                             .replace("binary", "is_cancerous")
-                                             .replace("multiclass", "cell_type")).isNotNull()),
-                               stats, seed, epoch)
-        return prep.where(F.col("split") == "train").select(
+        return A.prepare_epoch(images, stats, seed, epoch).select(
             "instance_id", "split", F.col(label).cast("int").alias("y"), F.col("tensor").alias("x"))
 
     return N.train_network(tensors, task, run, out, weights, lr=lr, seed=seed,
@@ -207,14 +209,15 @@ def _peaks(log: DataFrame) -> dict:
     return {"peak_val_f1": best["val_f1"], "best_epoch": best["epoch"], "epochs": len(rows)}
 
 
-def lr_sweep(spark: SparkSession, root: str, rates=(1e-2, 1e-3, 1e-4)) -> DataFrame:
+def lr_sweep(spark: SparkSession, root: str, rates=(1e-2, 1e-3, 1e-4), epochs: int = 30) -> DataFrame:
     """Retrain at three learning rates from one seed; flag the best peak val F1.
 
     The runs are independent, so they train as concurrent Spark jobs.
     """
+    cells = stored_features(spark, root)
     with ThreadPoolExecutor(max_workers=len(rates)) as pool:
         peaks = list(pool.map(
-            lambda lr: _peaks(network_run(spark, root, "multiclass", lr=lr)), rates))
+            lambda lr: _peaks(network_run(spark, root, "multiclass", lr=lr, epochs=epochs, cells=cells)), rates))
     rows = [(lr, *pk.values()) for lr, pk in zip(rates, peaks)]
     best = max(rows, key=lambda r: (r[1], -r[0]))
     return spark.createDataFrame(
@@ -222,25 +225,26 @@ def lr_sweep(spark: SparkSession, root: str, rates=(1e-2, 1e-3, 1e-4)) -> DataFr
         "learning_rate double, peak_val_f1 double, best_epoch int, epochs int, is_best boolean")
 
 
-def augmentation_ablation(spark: SparkSession, root: str) -> DataFrame:
+def augmentation_ablation(spark: SparkSession, root: str, epochs: int = 30) -> DataFrame:
     """Retrain with and without training-time augmentation; compare peak val F1.
 
     Both runs train as concurrent Spark jobs.
     """
     settings = (True, False)
+    cells = stored_features(spark, root)
     with ThreadPoolExecutor(max_workers=len(settings)) as pool:
         peaks = list(pool.map(
-            lambda aug: _peaks(network_run(spark, root, "multiclass", augment=aug)), settings))
+            lambda aug: _peaks(network_run(spark, root, "multiclass", augment=aug, epochs=epochs, cells=cells)), settings))
     rows = [(aug, *pk.values()) for aug, pk in zip(settings, peaks)]
     return spark.createDataFrame(
         rows, "augment boolean, peak_val_f1 double, best_epoch int, epochs int")
 
 
-def network_scores(spark: SparkSession, root: str, task: str, out: str,
-                   model: str) -> DataFrame:
-    """Score val and test cells with the best weights of a trained run."""
-    f, stats, tensors, weights, label = _task_tensors(spark, root, task)
-    N.train_network(tensors, task, model, out, weights)
+def network_scores(spark: SparkSession, root: str, task: str, out: str, model: str,
+                   cells: DataFrame | None = None, epochs: int = 30) -> DataFrame:
+    """Score val and test cells with the best weights of a run that is trained, and logged, in ``out``."""
+    _f, _stats, tensors, weights, _label = _task_tensors(spark, root, task, cells)
+    N.train_network(tensors, task, model, out, weights, epochs=epochs)
     flat = N.load_weights(spark, f"{out}/weights/best")
     width = len(tensors.select("tensor").first()[0])
     sizes = [width, 256, 128, len(weights)]
@@ -254,22 +258,23 @@ def network_scores(spark: SparkSession, root: str, task: str, out: str,
 # ----------------------------------------------------------------- conv networks
 
 def cnn_scoring(spark: SparkSession, root: str, tasks=("binary", "multiclass"), layers=None,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, cells: DataFrame | None = None, out: str | None = None, epochs: int = 30) -> DataFrame:
     """Score val and test cells with a small conv network (five 3x3 layers 32-32-64-64-128,
     two max-pools, global mean) and a softmax head per task trained on train cells.
 
     ``layers`` supplies conv weights; without them the conv body is seeded
-    He-initialised, so only the heads are learned.
+    He-initialised, so only the heads are learned. Their training logs and weights lie below ``out``.
     """
     body = layers or N.conv_layers(seed)
+    cells = cells if cells is not None else stored_features(spark, root)
+    out = out or run_folder(spark, "cnn-heads")
     parts = []
     for task in tasks:
-        _f, _stats, tensors, weights, _label = _task_tensors(spark, root, task)
+        _f, _stats, tensors, weights, _label = _task_tensors(spark, root, task, cells)
         emb = N.conv_embed(tensors.select("instance_id", "split", "label", "tensor"), body, 27)
         head = stored(emb, "cnn-embedding").withColumnRenamed("embedding", "tensor")
-        out = run_folder(spark, "cnn-head")
-        N.train_network(head, task, "cnn-head", out, weights, hidden=(), seed=seed)
-        flat = N.load_weights(spark, f"{out}/weights/best")
+        N.train_network(head, task, "cnn-head", f"{out}/cnn-{task}", weights, hidden=(), seed=seed, epochs=epochs)
+        flat = N.load_weights(spark, f"{out}/cnn-{task}/weights/best")
         width = len(head.select("tensor").first()[0])
         rows = head.where(F.col("split").isin("val", "test")).select(
             "instance_id", "split", F.col("label").cast("int").alias("label"),
@@ -302,88 +307,86 @@ def transfer_features(spark: SparkSession, root: str, layers=None, seed: int = 0
 
 # ----------------------------------------------------------------- scoring and ensemble
 
-def score_cells(spark: SparkSession, root: str, families=None, networks: bool = True) -> DataFrame:
-    """Rows shaped like the score table for val and test cells of fitted models.
+SCORED = ["instance_id", "patient_id", "source", "split", "task", "model", "label", "probability"]
 
-    The models are each classical family's winner of the hold-out search, as fitted there, and a dense
-    network per task. The rows are written below the checkpoint folder and read back.
-    """
-    inp = inputs(spark, root)
+
+def _network_member(spark: SparkSession, root: str, cells: DataFrame, task: str, out: str, epochs: int) -> DataFrame:
+    scores = network_scores(spark, root, task, f"{out}/net-{task}", "small_net", cells, epochs)
+    return scores.join(cells.select("instance_id", "patient_id", "source"), "instance_id").withColumn(
+        "model", F.lit("small_net")).select(*SCORED)
+
+
+def _winner_member(inp: DataFrame, winners: dict, task: str, family: str) -> DataFrame:
+    """Scores of a family's best grid point, as the search fitted it."""
+    rows = MD.task_rows(inp, task, "z" if MD.FAMILIES[family][3] else "features").where(F.col("split").isin("val", "test"))
+    return MD.score_split(winners[(task, family)], rows, task).withColumn("model", F.lit(family)).select(*SCORED)
+
+
+def _at_once(parts: list[DataFrame], path: str) -> DataFrame:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    cols = ["instance_id", "patient_id", "source", "split", "task", "model", "label",
-            "probability"]
+    return written(reduce(DataFrame.unionByName, parts).withColumn("scored_at", F.lit(now).cast("timestamp")), path)
 
-    def network(task: str) -> DataFrame:
-        out = run_folder(spark, f"net-{task}")
-        return (network_scores(spark, root, task, out, "small_net")
-                .join(inp.select("instance_id", "patient_id", "source"), "instance_id")
-                .withColumn("model", F.lit("small_net")).select(*cols))
 
+def score_cells(spark: SparkSession, root: str, families=None, networks: bool = True, table: str | None = None,
+                epochs: int = 30) -> DataFrame:
+    """Rows shaped like the score table for val and test cells of fitted models.
+
+    The models are each classical family's winner of the hold-out search, as fitted there, and a dense
+    network per task. The rows are merged into the score table in the folder ``table``, where a later run
+    replaces the scores of an earlier one by cell, task and model. Without a name it is one table for each
+    ``root``, below the checkpoint folder. Returns this run's rows.
+    """
+    out = run_folder(spark, "scoring")
+    cells = stored_features(spark, root)
+    inp = MD.model_input(cells)
     tasks = ("binary", "multiclass") if networks else ()
     with ThreadPoolExecutor(max_workers=1 + len(tasks)) as pool:
         search = pool.submit(MD.tune, inp, families=families)
-        parts = list(pool.map(network, tasks))
+        parts = list(pool.map(lambda task: _network_member(spark, root, cells, task, out, epochs), tasks))
         _trials, winners = search.result()
-    for (task, family), scorer in winners.items():
-        rows = MD.task_rows(inp, task, "z" if MD.FAMILIES[family][3] else "features").where(
-            F.col("split").isin("val", "test"))
-        parts.append(MD.score_split(scorer, rows, task).withColumn("model", F.lit(family)).select(*cols))
-    scores = reduce(DataFrame.unionByName, parts)
-    return stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
-
-
-def member_scores(spark: SparkSession, root: str, inp: DataFrame | None = None,
-                  winners: dict | None = None, trials: DataFrame | None = None) -> DataFrame:
-    """Score table of the ensemble members for 'val' and 'test' cells.
-
-    Binary: RBF SVM, boosted trees and the small dense network. Multiclass:
-    the best classical family of the hold-out search (fitted models are
-    reused when ``winners`` is given), the dense network and the conv
-    network's head.
-    """
-    inp = inp if inp is not None else inputs(spark, root)
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    cols = ["instance_id", "patient_id", "source", "split", "task", "model", "label",
-            "probability"]
-
-    def scored(family: str, task: str) -> DataFrame:
-        standardised = MD.FAMILIES[family][3]
-        rows = MD.task_rows(inp, task, "z" if standardised else "features").where(
-            F.col("split").isin("val", "test"))
-        if winners is not None and (task, family) in winners:
-            out = MD.score_split(winners[(task, family)], rows, task)
-        else:
-            out = MD.classify(inp, family, tasks=(task,))
-        return out.withColumn("model", F.lit(family))
+    scores = _at_once(parts + [_winner_member(inp, winners, *key) for key in winners], f"{out}/scores")
+    name = hashlib.sha256(root.encode()).hexdigest()[:12]
+    merge_rows(scores, table or f"{checkpoint_root(spark)}/cell-scores-{name}", S.KEY, S.current_scores)
+    return scores
 
-    ctx = inp.select("instance_id", "patient_id", "source")
 
-    def best_multiclass() -> DataFrame:
-        found = trials if trials is not None else MD.tune(inp, tasks=("multiclass",))[0]
-        best = found.where("is_best AND task = 'multiclass'").orderBy(
-            F.col("val_f1").desc(), "model").first()["model"]
-        return scored(best, "multiclass")
+def member_scores(spark: SparkSession, root: str, out: str, cells: DataFrame | None = None, inp: DataFrame | None = None,
+                  trials: DataFrame | None = None, winners: dict | None = None, families=None, epochs: int = 30) -> DataFrame:
+    """Score table of the ensemble members for 'val' and 'test' cells, written below ``out`` with the training logs.
 
-    def network(task: str) -> DataFrame:
-        return network_scores(spark, root, task, run_folder(spark, f"net-{task}"),
-                              "small_net").join(ctx, "instance_id") \
-            .withColumn("model", F.lit("small_net"))
+    Binary: RBF SVM, boosted trees and the small dense network. Multiclass: the best classical family of the
+    hold-out search, the dense network and the conv network's head. Classical members are the search's
+    winners as fitted there. ``trials`` and ``winners`` are a finished search over ``inp``; without them one is run
+    over ``families``, for the binary task only over those that the ensemble uses.
+    """
+    cells = cells if cells is not None else stored_features(spark, root)
+    inp = inp if inp is not None else MD.model_input(cells)
+    binary = [f for f in ("svm_rbf", "grad_boost") if families is None or f in families]
+
+    def classical(task: str) -> list[DataFrame]:
+        found, best = (trials, winners) if winners is not None else MD.tune(
+            inp, tasks=(task,), families=binary if task == "binary" else families)
+        if task == "binary":
+            chosen = [f for f in binary if (task, f) in best]
+        else:
+            top = found.where((F.col("task") == task) & F.col("is_best")).orderBy(F.desc("val_f1"), "model").first()
+            chosen = [top["model"]] if top else []
+        return [_winner_member(inp, best, task, family) for family in chosen]
 
-    def conv() -> DataFrame:
-        return cnn_scoring(spark, root, ("multiclass",)).join(ctx, "instance_id") \
-            .withColumn("model", F.lit("small_cnn"))
+    def conv() -> list[DataFrame]:
+        scores = cnn_scoring(spark, root, ("multiclass",), cells=cells, out=f"{out}/training", epochs=epochs)
+        return [scores.join(cells.select("instance_id", "patient_id", "source"), "instance_id")
+                .withColumn("model", F.lit("small_cnn")).select(*SCORED)]
 
+    network = lambda task: [_network_member(spark, root, cells, task, f"{out}/training", epochs)]
     # every member is fitted independently: run the fits as concurrent Spark jobs
-    members = [lambda: scored("svm_rbf", "binary"), lambda: scored("grad_boost", "binary"),
-               best_multiclass, lambda: network("binary"), lambda: network("multiclass"), conv]
+    members = [lambda: classical("binary"), lambda: classical("multiclass"), lambda: network("binary"),
+               lambda: network("multiclass"), conv]
     with ThreadPoolExecutor(max_workers=len(members)) as pool:
-        parts = list(pool.map(lambda fit: fit(), members))
-    scores = parts[0].select(*cols)
-    for p in parts[1:]:
-        scores = scores.unionByName(p.select(*cols))
-    return stored(scores.withColumn("scored_at", F.lit(now).cast("timestamp")), "scores")
+        parts = [part for some in pool.map(lambda fit: fit(), members) for part in some]
+    return _at_once(parts, f"{out}/scores")
 
 
 def ensemble_assembly(spark: SparkSession, root: str) -> DataFrame:
     """Fit the members per task and combine them by equal-weight soft vote."""
-    return S.soft_vote(S.current_scores(member_scores(spark, root))).select(*OUTPUT)
+    return S.soft_vote(S.current_scores(member_scores(spark, root, run_folder(spark, "ensemble")))).select(*OUTPUT)

@@ -18,6 +18,7 @@ from ..operators import images as I
 from ..operators import labels as L
 from ..operators import metrics as M
 from ..operators import scores as S
+from ..operators.networks import path_exists
 from ..sources import tables as T
 from . import upsert as U
 
@@ -63,7 +64,9 @@ def label_stream(spark: SparkSession, folder: str, out: str, cell_types: DataFra
 
     Per cell id the state holds the smallest and largest valid row; an id
     whose two differ has conflicting rows and leaves the table. Rejected
-    raw rows stream to ``<out>/quarantine``.
+    raw rows stream to ``<out>/quarantine``. Each call adds the rows of ids
+    that became conflicting, read back from the landed files, to
+    ``<out>/conflicts``; :func:`stream_quarantine` reads both.
     """
     main = U.read_stream(spark, folder, T.CELL_LABELS, main_glob, files_per_batch)
     extra = U.read_stream(spark, folder, T.EXTRA_LABELS, extra_glob, files_per_batch)
@@ -77,12 +80,27 @@ def label_stream(spark: SparkSession, folder: str, out: str, cell_types: DataFra
          .trigger(availableNow=True).start(f"{out}/quarantine"))
     q.awaitTermination()
     cur = U.current(spark, out, ["instance_id"])
+    landed = lambda schema, glob: spark.read.schema(schema).option("pathGlobFilter", glob).parquet(folder)
+    conflicting = (L.tag_cohorts(landed(T.CELL_LABELS, main_glob), landed(T.EXTRA_LABELS, extra_glob))
+                   .withColumn("reason", L.rejection_reason(F.col("cell_type"), F.col("is_cancerous"), F.col("source")))
+                   .where("reason is null").withColumn("reason", F.lit("conflict"))
+                   .join(cur.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("instance_id"), "instance_id", "left_semi")
+                   .select(*L.QUARANTINE_COLUMNS).distinct())
+    if path_exists(spark, f"{out}/conflicts"):
+        conflicting = conflicting.exceptAll(spark.read.schema(conflicting.schema).parquet(f"{out}/conflicts"))
+    conflicting.write.mode("append").parquet(f"{out}/conflicts")
     names = literal_map(cell_types, "cell_type", "cell_type_name")
     return (cur.where(F.col("lo").eqNullSafe(F.col("hi"))).select("instance_id", "lo.*")
             .withColumn("cell_type_name", lookup(names, F.col("cell_type")))
             .select(*L.MERGED_COLUMNS))
 
 
+def stream_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Every raw label row that the stream below ``out`` rejected or took back, once each, with its reason."""
+    rejected = spark.read.parquet(f"{out}/quarantine").select(*L.QUARANTINE_COLUMNS)
+    return rejected.unionByName(spark.read.schema(rejected.schema).parquet(f"{out}/conflicts")).distinct()
+
+
 def image_stream(spark: SparkSession, folder: str, out: str, glob: str = "image_files*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
     """Decode patch files as they land; decoded rows and undecodable files appended per batch.

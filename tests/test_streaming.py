@@ -49,10 +49,18 @@ def test_history_stream_matches_batch(spark, sf001, tmp_path):
 
 
 def test_label_stream_matches_batch(spark, sf001, tmp_path):
-    types = read_table(spark, sf001, "cell_types")
-    got = two_waves(tmp_path, sf001, ["cell_labels", "extra_labels"],
-                    lambda f, o: J.label_stream(spark, f, o, types, files_per_batch=2))
+    types, out = read_table(spark, sf001, "cell_types"), []
+
+    def stream(folder, target):
+        out.append(target)
+        return J.label_stream(spark, folder, target, types, files_per_batch=2)
+
+    got = two_waves(tmp_path, sf001, ["cell_labels", "extra_labels"], stream)
     assert as_rows(got.collect()) == as_rows(labels.label_ingest(spark, sf001).collect())
+    rejected = J.stream_quarantine(spark, out[-1])
+    want = labels.label_quarantine(spark, sf001)
+    assert want.where("reason = 'conflict'").count() > 0
+    assert as_rows(rejected.select(*want.columns).collect()) == as_rows(want.collect())
 
 
 def test_score_stream_matches_batch(spark, sf001, tmp_path):
