@@ -15,13 +15,25 @@ from ..functions.hashing import md5_order_key
 SPLITS = ["train", "val", "test"]
 
 
+#: Leading hex digits of a patient's order key by which a stratum is sorted in parts.
+PREFIX = 3
+
+
 def patient_order(merged: DataFrame, seed: int = 42, stratum: str = "source", group: str = "patient_id") -> DataFrame:
-    """Each stratum's patients with their place ``pos`` (from 1) in a seeded order, and the stratum's size ``n``."""
-    order = Window.partitionBy(stratum).orderBy(
-        md5_order_key(F.lit(seed), F.col(stratum), F.col(group)), group)
-    return merged.select(stratum, group).distinct().select(
-        stratum, group, F.row_number().over(order).alias("pos"),
-        F.count(F.lit(1)).over(Window.partitionBy(stratum)).alias("n"))
+    """Each stratum's patients with their place ``pos`` (from 1) in a seeded order, and the stratum's size ``n``.
+
+    The order follows a hash. Patients are counted by its first digits, so that each task sorts only those who
+    share them and adds the number of patients before.
+    """
+    key = md5_order_key(F.lit(seed), F.col(stratum), F.col(group))
+    patients = merged.select(stratum, group).distinct().withColumn("key", key).withColumn("part", F.left("key", F.lit(PREFIX)))
+    within = Window.partitionBy(stratum)
+    parts = patients.groupBy(stratum, "part").agg(F.count(F.lit(1)).alias("size")).select(
+        stratum, "part", F.sum("size").over(within).alias("n"),
+        (F.sum("size").over(within.orderBy("part")) - F.col("size")).alias("before"))
+    place = F.row_number().over(Window.partitionBy(stratum, "part").orderBy("key", group))
+    return patients.withColumn("place", place).join(parts, [stratum, "part"]).select(
+        stratum, group, (F.col("before") + F.col("place")).alias("pos"), "n")
 
 
 def patient_folds(merged: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
@@ -39,7 +51,7 @@ def patient_split(merged: DataFrame, seed: int = 42, test_frac: float = 0.2,
     the first max(1, round_half_even(n*test_frac)) are test, the next
     max(1, round_half_even(n*val_frac)) val and the rest train. A patient in
     two strata keeps the assignment of the larger stratum name ('main'
-    over 'extra'). The window sorts distinct patients, never cells.
+    over 'extra').
     """
     ranked = patient_order(merged, seed, stratum, group)
     n_test = F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(test_frac), 0).cast("long"))

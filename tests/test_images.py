@@ -182,8 +182,9 @@ def test_flips_are_permutations_and_repeatable(feats):
 
 def test_rotation_by_zero_is_identity():
     img = np.random.default_rng(1).random((2, 27, 27, 3))
-    assert np.array_equal(A.rotate_nearest(img, np.zeros(2)), img)
-    quarter = A.rotate_nearest(img, np.array([90.0, 90.0]))
+    still = np.zeros(2, bool)
+    assert np.array_equal(A.moved(img, A.source_places(still, still, np.zeros(2), img.shape[1])), img)
+    quarter = A.moved(img, A.source_places(still, still, np.array([90.0, 90.0]), img.shape[1]))
     assert np.allclose(quarter[0], np.rot90(img[0]), atol=0)
 
 
