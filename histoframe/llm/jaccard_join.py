@@ -7,8 +7,8 @@ head and asks for more matches before a pair is verified.
 
 Equal sets count once. Pairs are not listed within groups of copies: each set is first compared with the
 most central ones that it meets, and what that links is one component. Only pairs between components are then searched in
-full, so no link between components is missed. A set that shares many shingles with a large component is paired
-with each of its members once, not once for every shingle.
+full, so no link between components is missed. A set that would meet a large component too often, shingle by
+shingle, is compared with the bitmaps of its members in blocks, and only likely pairs become rows.
 
 Before two texts are brought together, bitmaps of their shingles are. Where these differ in more places than the
 sets may differ in shingles, the pair is dropped.
@@ -38,6 +38,10 @@ WINDOW = 1 << 21
 #: The most matches that a head may ask for, and what verifying a pair costs next to looking up a shingle.
 MOST_MATCHES = 32
 VERIFY_COST = 10.0
+#: Rows that a set may make with a component's members by shared shingles; beyond, they are compared in blocks.
+BY_SHINGLE = 4096
+#: Sets on either side of a block.
+BLOCK = 2048
 #: Bits of a set's bitmap for each of its shingles.
 BITS = 4
 #: Up to so many keys of documents (24 bytes each) are sent to every task to pick texts out.
@@ -113,20 +117,48 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["set", "size", "bits"])
 
 
+def _near_bitmaps(size: int, bits: np.ndarray, sizes: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Which sets can be similar to one set: every bit in which the bitmaps differ is a shingle of one set alone.
+
+    ``many`` holds the sets' bitmaps, all of one length, as rows. A longer bitmap folds to a shorter one's length.
+    """
+    short = min(len(bits), many.shape[1])
+    bits = np.bitwise_xor.reduce(bits.reshape(-1, short), axis=0)
+    many = np.bitwise_xor.reduce(many.reshape(len(many), -1, short), axis=1)
+    apart = np.bitwise_count(many ^ bits).sum(axis=1, dtype=np.int64)
+    both = size + sizes
+    return apart <= both - 2 * -(-SIMILAR * both // (100 + SIMILAR))
+
+
 def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose bitmaps allow them to be similar: every differing bit is a shingle of one set alone."""
+    """The pairs whose bitmaps allow them to be similar."""
     for batch in batches:
         keep = []
         for n, m, x, y in zip(*(batch.column(c) for c in ("size_a", "size_b", "bits_a", "bits_b"))):
-            both = n.as_py() + m.as_py()
             x, y = (np.frombuffer(v.as_py(), np.uint8) for v in (x, y))
-            short = min(len(x), len(y))  # a longer bitmap folds to the shorter one's length
-            folded = [np.bitwise_xor.reduce(v.reshape(-1, short), axis=0) for v in (x, y)]
-            apart = int(np.bitwise_count(folded[0] ^ folded[1]).sum())
-            keep.append(apart <= both - 2 * -(-SIMILAR * both // (100 + SIMILAR)))
+            keep.append(bool(_near_bitmaps(n.as_py(), x, np.array([m.as_py()]), y[None])[0]))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _maybe_similar_block(outside: pa.Table, inside: pa.Table) -> pa.Table:
+    """The likely pairs between two blocks of sets."""
+    a, b = [], []
+    members = inside["set"].to_numpy()
+    sizes, bits = inside["size"].to_numpy(), inside["bits"].to_pylist()
+    lengths = np.array([len(v) for v in bits])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        many = np.frombuffer(b"".join(bits[i] for i in own), np.uint8).reshape(len(own), length)
+        for name, size, x in zip(*(outside[c].to_pylist() for c in ("set", "size", "bits"))):
+            fits = (100 * size >= SIMILAR * sizes[own]) & (100 * sizes[own] >= SIMILAR * size)
+            if fits.any():
+                fits[fits] = _near_bitmaps(size, np.frombuffer(x, np.uint8), sizes[own][fits], many[fits])
+                b.append(members[own[fits]])
+                a.append(np.full(len(b[-1]), name))
+    a, b = (np.concatenate(v or [np.empty(0, np.int64)]) for v in (a, b))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for batch in batches:
@@ -188,8 +220,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     tried = stored(_with_hubs(postings), "pairs")
     links = stored(_verified(tried, members, texts), "links")
-    rest = stored(_between(postings, connected(links)).join(tried, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(stored(_verified(rest, members, texts), "links"))
+    rest, likely = _between(postings, connected(links), members, texts)
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+    likely = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stored(_verified(rest, members, texts), "links")).union(stored(_compared(likely, members, texts), "links"))
     roots = connected(links).withColumnRenamed("node", "set")
 
     placed = members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
@@ -200,15 +234,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared over their whole texts."""
-    bitmaps = stored(_texts_of(pairs, members, texts).mapInArrow(_bitmaps, "set long, size long, bits binary"), "bitmaps")
+    """The pairs (a, b) whose sets are similar enough, compared by bitmaps and then over their whole texts."""
+    bitmaps = _bitmaps_of(_ends(pairs), members, texts)
     likely = stored(_with_both(pairs, bitmaps).mapInArrow(_maybe_similar, "a long, b long"), "pairs")
-    return _with_both(likely, _texts_of(likely, members, texts)).mapInArrow(_links, "a long, b long")
+    return _compared(likely, members, texts)
+
+
+def _compared(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    return _with_both(pairs, _texts_of(_ends(pairs), members, texts)).mapInArrow(_links, "a long, b long")
 
 
-def _texts_of(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``set, text`` of the sets in ``pairs``, by the first document of each."""
-    named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+
+
+def _bitmaps_of(named: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    return stored(_texts_of(named, members, texts).mapInArrow(_bitmaps, "set long, size long, bits binary"), "bitmaps")
+
+
+def _texts_of(named: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set, text`` of the ``named`` sets, by the first document of each."""
     firsts = stored(members.join(named, "set").groupBy("set").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
                     .select("set", F.col("row.text_hash").alias("hash"), F.col("row.doc_id").alias("id")), "named")
     if firsts.count() <= BROADCAST_ROWS:  # else the texts are shuffled
@@ -251,10 +296,11 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
             .select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct())
 
 
-def _between(postings: DataFrame, grouped: DataFrame) -> DataFrame:
+def _between(postings: DataFrame, grouped: DataFrame, members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All pairs of sets in different components that share as many early shingles as they must.
 
-    A shingle's main component holds most of its sets, and its members are never paired with each other.
+    A shingle's main component holds most of its sets, and its members are never paired with each other. The
+    second result are pairs that were found in blocks, by their bitmaps.
     """
     held = postings.join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     main = (held.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token")
@@ -263,19 +309,17 @@ def _between(postings: DataFrame, grouped: DataFrame) -> DataFrame:
     held = stored(held.join(main, "token"), "shingle-groups")
     outside, inside = held.where("root != main"), held.where("root = main")
 
-    # Pairs of an outside set and a main component, as far as its smallest member and the fewest matches in it allow.
+    # Outside sets that would meet too many members of a main component, shingle by shingle.
     sizes = held.select("root", "set", "size", "matches").distinct()
     bounds = sizes.groupBy(F.col("root").alias("main")).agg(
         F.count("*").alias("members"), F.min("size").alias("least_size"), F.min("matches").alias("least"))
     smallest = f"greatest(least_size, ceil({SIMILAR} * size / 100))"
     whole = stored(outside.join(bounds, "main").withColumn("least", F.least("least", "matches"))
                    .where(f"at < size + least - ceil({SIMILAR} * (size + {smallest}) / {100 + SIMILAR})")
-                   .groupBy("set", "size", "main", "members", "least")
+                   .groupBy("set", "main", "members", "least")
                    .agg(F.count("*").alias("shared"), F.sum("in_main").alias("by_shingle"))
-                   .where("shared >= least and by_shingle > members").select("set", "size", "main"), "whole-groups")
-    member = sizes.select(F.col("root").alias("main"), F.col("set").alias("other"), F.col("size").alias("other_size"))
-    of_whole = (whole.join(member, "main")
-                .where(f"100 * size >= {SIMILAR} * other_size and 100 * other_size >= {SIMILAR} * size").select("set", "other"))
+                   .where(f"shared >= least and by_shingle > {BY_SHINGLE}").select("set", "main", "members"), "whole-groups")
+    likely = _in_blocks(whole, sizes.select(F.col("root").alias("main"), "set"), members, texts)
 
     side = lambda rows, end: rows.select(*[F.col(c).alias(c if c == "token" else c + end)
                                            for c in ("token", "set", "size", "matches", "at", "root")])
@@ -283,8 +327,27 @@ def _between(postings: DataFrame, grouped: DataFrame) -> DataFrame:
     few = outside.join(whole, ["set", "main"], "left_anti")
     shared = side(few, "_a").join(side(inside, "_b"), "token").where(meets).union(
         side(outside, "_a").join(side(outside, "_b"), "token").where("root_a != root_b and set_a < set_b").where(meets))
-    of_shingles = (shared.groupBy("set_a", "set_b")
+    # Either set of a pair may be the outside one, depending on the shingle.
+    of_shingles = (shared.groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"))
                    .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
-                   .where("shared >= matches").select("set_a", "set_b"))
-    pairs = of_whole.union(of_shingles).toDF("x", "y")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+                   .where("shared >= matches").select("a", "b"))
+    return of_shingles, likely
+
+
+def _in_blocks(whole: DataFrame, grouped: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely pairs of each set in ``whole`` (set, main, members) with the sets of its component ``main``.
+
+    Both sides are cut into blocks, and each task takes one block of either.
+    """
+    cuts = whole.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("rows"), F.ceil(F.first("members") / BLOCK).alias("columns"))
+    inside = grouped.join(cuts, "main")
+    outside = whole.select("set", "main").join(cuts, "main")
+    bitmaps = _bitmaps_of(outside.select("set").union(inside.select("set")).distinct(), members, texts)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    part = lambda n: F.pmod(F.xxhash64("set"), F.col(n))
+    again = bitmaps.select(*[F.col(c).alias(c) for c in bitmaps.columns])  # else both sides share column identities
+    outside = outside.select("set", "main", part("rows").alias("row"), every("columns").alias("column")).join(bitmaps, "set")
+    inside = inside.select("set", "main", part("columns").alias("column"), every("rows").alias("row")).join(again, "set")
+    block = ["main", "row", "column"]
+    return (outside.groupBy(*block).cogroup(inside.groupBy(*block))
+            .applyInArrow(_maybe_similar_block, "a long, b long").distinct())

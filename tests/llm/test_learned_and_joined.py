@@ -58,8 +58,11 @@ def test_similar_groups_against_all_pairs(spark):
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
-def test_similar_groups_in_a_large_group_of_edited_copies(spark):
+@pytest.mark.parametrize("by_shingle", [4096, 10])
+def test_similar_groups_in_a_large_group_of_edited_copies(spark, monkeypatch, by_shingle):
     """Most copies are too far from the most central ones, and some link only to others of their kind."""
+    monkeypatch.setattr(jaccard_join, "BY_SHINGLE", by_shingle)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 50)
     rng = random.Random(7)
     base = prose(rng, 120).split()
     texts = []
