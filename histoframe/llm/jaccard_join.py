@@ -309,22 +309,26 @@ def _between(postings: DataFrame, grouped: DataFrame, members: DataFrame, texts:
     held = stored(held.join(main, "token"), "shingle-groups")
     outside, inside = held.where("root != main"), held.where("root = main")
 
-    # Outside sets that would meet too many members of a main component, shingle by shingle.
+    # Outside sets that would meet a main component too often. Those that share enough early shingles with it, as far
+    # as its smallest member and the fewest matches in it allow, are compared in blocks; the others can't be similar.
     sizes = held.select("root", "set", "size", "matches").distinct()
     bounds = sizes.groupBy(F.col("root").alias("main")).agg(
         F.count("*").alias("members"), F.min("size").alias("least_size"), F.min("matches").alias("least"))
     smallest = f"greatest(least_size, ceil({SIMILAR} * size / 100))"
-    whole = stored(outside.join(bounds, "main").withColumn("least", F.least("least", "matches"))
+    often = stored(outside.groupBy("set", "main").agg(F.sum("in_main").alias("rows")).where(F.col("rows") > BY_SHINGLE)
+                   .select("set", "main"), "often-met")
+    present = held.select("token", F.col("root").alias("main")).join(often.select("main").distinct(), "main", "left_semi").distinct()
+    whole = stored(often.join(held.drop("main", "in_main"), "set").join(present, ["token", "main"]).join(bounds, "main")
+                   .withColumn("least", F.least("least", "matches"))
                    .where(f"at < size + least - ceil({SIMILAR} * (size + {smallest}) / {100 + SIMILAR})")
-                   .groupBy("set", "main", "members", "least")
-                   .agg(F.count("*").alias("shared"), F.sum("in_main").alias("by_shingle"))
-                   .where(f"shared >= least and by_shingle > {BY_SHINGLE}").select("set", "main", "members"), "whole-groups")
+                   .groupBy("set", "main", "members", "least").agg(F.count("*").alias("shared"))
+                   .where("shared >= least").select("set", "main", "members"), "whole-groups")
     likely = _in_blocks(whole, sizes.select(F.col("root").alias("main"), "set"), members, texts)
 
     side = lambda rows, end: rows.select(*[F.col(c).alias(c if c == "token" else c + end)
                                            for c in ("token", "set", "size", "matches", "at", "root")])
     meets = _meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b")
-    few = outside.join(whole, ["set", "main"], "left_anti")
+    few = outside.join(often, ["set", "main"], "left_anti")
     shared = side(few, "_a").join(side(inside, "_b"), "token").where(meets).union(
         side(outside, "_a").join(side(outside, "_b"), "token").where("root_a != root_b and set_a < set_b").where(meets))
     # Either set of a pair may be the outside one, depending on the shingle.
