@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import collocations, decontamination, hash_forest, jaccard_join, licenses, mixing, pieces, quality
-from . import sharding, toxicity
+from . import collocations, decontamination, hash_forest, jaccard_join, lexicon_review, licenses, mixing, pieces
+from . import quality, sharding, toxicity
 from .common import read
 
 
@@ -52,6 +52,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def toxic_lexicon_review(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity classifier's learned stems with the documents they occur in, to strike false ones before its use."""
+    return lexicon_review.lexicon_review(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality, with a fifth of the labels held out."""
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")

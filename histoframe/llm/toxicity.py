@@ -9,17 +9,17 @@ the trees are fitted to is measured with a lexicon learned without it.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.boosting import Booster, fit_booster
 from ..session import ship_package
+from .common import stored
 from .labelled import class_sizes, labelled_sample
 
 #: English insults that are in every lexicon.
@@ -48,43 +48,55 @@ def _keys(word: str) -> set[str]:
     return {word, *(word[:n] + "*" for n in STEMS if len(word) >= n)}
 
 
-def learn_lexicon(texts: list[str | None], y: np.ndarray) -> dict[str, float]:
-    """Weights above 0 of words and stems that mark toxic texts, by a careful estimate of the log odds."""
-    keys = lambda text: set().union(*map(_keys, set(_words((text or "").lower()))))
-    toxic, clean = ([t for t, label in zip(texts, y) if label == c] for c in (1, 0))
-    counts = Counter(key for text in toxic for key in keys(text))
-    counts = {key: n for key, n in counts.items() if n > 1}
-    others = Counter(key for text in clean for key in keys(text) if key in counts)
-    found = {}
-    for key, a in counts.items():
-        b = others[key]
-        odds = np.log((a + 0.5) / max(1, len(toxic))) - np.log((b + 0.5) / max(1, len(clean)))
-        sure = odds - 1.5 * np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))
-        if sure > 0:
-            found[key] = float(sure)
-    strongest = dict(sorted(found.items(), key=lambda kv: (-kv[1], kv[0]))[:LEXICON])
-    return strongest | {w: max(5.0, strongest.get(w, 0)) for w in INSULTS}
+def counting_keys(word: str) -> set[str]:
+    """The words and stems of a lexicon that a lower-case word counts for; a disguised word counts for the plain one."""
+    if word.isalpha() or word.isdigit():
+        return _keys(word)
+    return _keys(word) | {word.translate(PLAIN).replace("*", "")}
+
+
+def _lexicons(sample: DataFrame, sizes: dict[tuple[int, int], int]) -> list[dict[str, float]]:
+    """Learned words and stems of toxic texts: without each fold of the sample in turn, and last of all folds.
+
+    Weights are careful estimates of the log odds, above 0. ``sizes`` has the texts per label and fold.
+    """
+    keys = F.pandas_udf(lambda texts: texts.map(
+        lambda t: sorted(set().union(*map(_keys, set(_words((t or "").lower())))))), "array<string>")
+    count = lambda c, k: F.count_if((F.col("label") == c) & (F.col("fold") == k)).alias(f"n_{c}_{k}")
+    counts = stored(sample.select("label", "fold", F.explode(keys("text")).alias("key")).groupBy("key")
+                    .agg(*[count(c, k) for c in (0, 1) for k in range(FOLDS)])
+                    .where(sum(F.col(f"n_1_{k}") for k in range(FOLDS)) > 1), "toxic-words")
+    found = []
+    for left_out in (*range(FOLDS), None):
+        folds = [k for k in range(FOLDS) if k != left_out]
+        clean, toxic = (sum(F.col(f"n_{c}_{k}") for k in folds) for c in (0, 1))
+        of_clean, of_toxic = (max(1, sum(sizes.get((c, k), 0) for k in folds)) for c in (0, 1))
+        odds = F.ln((toxic + 0.5) / of_toxic) - F.ln((clean + 0.5) / of_clean)
+        sure = odds - 1.5 * F.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+        strongest = (counts.where(toxic > 1).select("key", sure.alias("sure")).where("sure > 0")
+                     .orderBy(F.desc("sure"), "key").limit(LEXICON))
+        found.append({row.key: row.sure for row in strongest.collect()})
+    return found
 
 
 class Marks(dict):
     """What is known of each lower-case word: (weight in the lexicon, addresses someone, disguised), or () if plain."""
 
-    def __init__(self, lexicon: dict[str, float]):
+    def __init__(self, learned: dict[str, float], struck: frozenset[str] = frozenset()):
         super().__init__()
-        self.lexicon = lexicon
+        self.learned, self.struck = learned, struck
+        self.lexicon = learned | {w: max(5.0, learned.get(w, 0)) for w in INSULTS}
 
     def __reduce__(self):
-        return Marks, (self.lexicon,)
+        return Marks, (self.learned, self.struck)
 
     def __missing__(self, word: str) -> tuple:
-        weight = max((self.lexicon.get(k, 0.0) for k in _keys(word)), default=0.0)
-        disguised = not word.isalnum()
-        if not word.isalpha() and not word.isdigit():
-            weight = max(weight, self.lexicon.get(word.translate(PLAIN).replace("*", ""), 0.0))
-        found = (weight, word in ADDRESS, disguised)
+        keys = counting_keys(word)
+        weight = max(self.lexicon.get(k, 0.0) for k in keys)
+        found = (weight, word in ADDRESS, not word.isalnum())
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = found if any(found) else ()
+        self[word] = found = found if any(found) and keys.isdisjoint(self.struck) else ()
         return found
 
 
@@ -137,32 +149,51 @@ class ToxicityModel:
         return 0.98 * np.interp(raw, self.knots, self.levels) + 0.02 * raw
 
 
-def fit_rows(texts: list[str | None], y: np.ndarray, sizes: tuple[int, int]) -> ToxicityModel:
-    share = (sizes[1] + 0.5) / (sum(sizes) + 1)
-    if min((y == 0).sum(), (y == 1).sum()) < FOLDS:
-        return ToxicityModel(Marks({}), None, np.zeros(1), np.array([share]))
-    fold = np.zeros(len(y), int)
-    for c in (0, 1):
-        fold[y == c] = np.arange((y == c).sum()) % FOLDS
-    x = np.zeros((len(y), 12))
-    for k in range(FOLDS):
-        marks = Marks(learn_lexicon([t for t, f in zip(texts, fold) if f != k], y[fold != k]))
-        x[fold == k] = [features(t, marks) for t, f in zip(texts, fold) if f == k]
-    weight = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean())
-    fit = lambda rows: fit_booster(x[rows], y[rows], rounds=80, depth=3, weights=weight[rows], row_share=0.8)
-    raw = np.zeros(len(y))
-    for k in range(FOLDS):
-        raw[fold == k] = fit(fold != k).probabilities(x[fold == k])[:, 1]
-    return ToxicityModel(Marks(learn_lexicon(texts, y)), fit(np.full(len(y), True)), *isotonic(raw, y.astype(float), weight))
+def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[tuple[int, int], int]]:
+    """Labelled texts dealt to folds, and how many there are per label and fold."""
+    in_class = Window.partitionBy("label").orderBy("doc_id")
+    sample = stored(labelled_sample(docs, labels, "toxic", per_class)
+                    .withColumn("fold", (F.row_number().over(in_class) - 1) % FOLDS), "toxic-sample")
+    return sample, {(r.label, r.fold): r["count"] for r in sample.groupBy("label", "fold").count().collect()}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
+def _enough(sizes: dict[tuple[int, int], int]) -> bool:
+    """Whether every fold has texts of both classes."""
+    return len(sizes) == 2 * FOLDS
+
+
+def learned_stems(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> dict[str, float]:
+    """The words and stems (these end in a star) that the classifier learns, with their weights."""
+    ship_package(docs.sparkSession)
+    sample, sizes = _sample(docs, labels, per_class)
+    return _lexicons(sample, sizes)[-1] if _enough(sizes) else {}
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, struck: Iterable[str] = ()) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents of either class (doc_id, toxic 0 or 1).
 
-    Without documents of both classes, every text gets the share of toxic labels as its score.
+    Words that count for a ``struck`` stem are ignored. With fewer than three documents of a class, every text gets
+    the share of toxic labels as its score. Texts are measured in tasks; only their features reach the driver.
     """
-    sample = labelled_sample(docs, labels, "toxic", per_class).toPandas().sort_values("doc_id")
-    return fit_rows(list(sample["text"]), sample["label"].to_numpy(int), class_sizes(labels, "toxic"))
+    spark = docs.sparkSession
+    ship_package(spark)
+    all_sizes = class_sizes(labels, "toxic")
+    share = (all_sizes[1] + 0.5) / (sum(all_sizes) + 1)
+    sample, sizes = _sample(docs, labels, per_class)
+    if not _enough(sizes):
+        return ToxicityModel(Marks({}), None, np.zeros(1), np.array([share]))
+    marks = [Marks(learned, frozenset(s.lower() for s in struck)) for learned in _lexicons(sample, sizes)]
+    shared = spark.sparkContext.broadcast(marks)
+    measured = F.pandas_udf(lambda texts, folds: pd.Series(
+        [features(t, shared.value[k]) for t, k in zip(texts, folds)], dtype=object), "array<double>")
+    rows = sample.select("doc_id", "label", "fold", measured("text", "fold").alias("x")).toPandas().sort_values("doc_id")
+    x, y, fold = np.array(list(rows["x"])), rows["label"].to_numpy(int), rows["fold"].to_numpy(int)
+    weight = np.where(y == 1, share / (y == 1).mean(), (1 - share) / (y == 0).mean())
+    fit = lambda some: fit_booster(x[some], y[some], rounds=80, depth=3, weights=weight[some], row_share=0.8)
+    raw = np.zeros(len(y))
+    for k in range(FOLDS):
+        raw[fold == k] = fit(fold != k).probabilities(x[fold == k])[:, 1]
+    return ToxicityModel(marks[-1], fit(np.full(len(y), True)), *isotonic(raw, y.astype(float), weight))
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Callable[[str], Column]:
