@@ -1,7 +1,7 @@
 """A raw corpus made into training data: clean documents, one of each group, mixed and encoded.
 
 Every stage takes the documents that the one before it kept, and is written out before the next begins,
-so a run can lose executors, or start again behind the last finished stage.
+so a run survives lost executors. Each run starts from the beginning, in folders of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from histoframe.llm import jaccard_join, mixing, pieces, quality, toxicity
 from histoframe.llm.common import read, stored
+from histoframe.llm.stage_report import stage_report
 
 GOOD, TOXIC = 0.3, 0.7
 
@@ -62,8 +63,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    docs = read(spark, root, "documents")
+def run_stages(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:
+    """What left each stage, by the stage's name."""
+    docs, left = read(spark, root, "documents"), []
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
-    return docs
+        left.append((name, docs))
+    return left
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces of all documents that pass every stage."""
+    return run_stages(spark, root)[-1][1]
+
+
+def dropped_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and words that each stage drops per source and language, to notice a filter that turns against one."""
+    return stage_report(read(spark, root, "documents"), run_stages(spark, root))
