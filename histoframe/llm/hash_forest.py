@@ -21,6 +21,8 @@ from ..session import ship_package
 BITS = 32
 BLOCK_ROWS = 8192
 QUERY_ROWS = 16384
+#: Vectors so many times as long as a block's median can be among the nearest at any angle, so all of them are compared.
+LONG = 1.5
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -38,7 +40,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48
     double precision, ties go to the smaller vec_id, and a row is never its own neighbour. Vectors that are
     null, zero or not finite take no part, and vectors are only compared with those of equal length.
     ``candidates`` counts what all trees offer in one block, repeats included; a block with fewer rows
-    than a tree's share is searched whole.
+    than a tree's share is searched whole. Hash strings tell directions only, so a block's long vectors are
+    compared with every query. Repeated rows (equal in both columns) count once.
     """
     ship_package(vectors.sparkSession)
     clean = lambda df: (df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
@@ -62,15 +65,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 48
 
 
 def _few_of_each(rows: DataFrame, most: int) -> DataFrame:
-    """The ``most`` smallest ids of every distinct vector: more copies can never be among the nearest.
+    """The ``most`` smallest ids of every distinct vector, each once: more copies can never be among the nearest.
 
     Counted within 64 salts first, so that a vector with very many copies is not ranked in one task.
     """
     for salt in (F.pmod(F.xxhash64("vec_id"), F.lit(64)), F.lit(0)):
         order = Window.partitionBy("__print", "embedding", "__salt").orderBy("vec_id")
         rows = (rows.withColumn("__print", F.xxhash64("embedding")).withColumn("__salt", salt)
-                .withColumn("__nth", F.row_number().over(order)).where(F.col("__nth") <= most))
-    return rows.drop("__print", "__salt", "__nth")
+                .withColumn("__nth", F.dense_rank().over(order)).withColumn("__again", F.lag("vec_id").over(order))
+                .where((F.col("__nth") <= most) & ~F.col("vec_id").eqNullSafe(F.col("__again"))))
+    return rows.drop("__print", "__salt", "__nth", "__again")
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +88,8 @@ def _search(data: pa.Table, wanted: pa.Table, k: int, trees: int, candidates: in
                          "score": pa.array([], pa.float64())})
     ids, x = _matrix(data)
     query_ids, q = _matrix(wanted)
+    once = list({(i, row.tobytes()): at for at, (i, row) in enumerate(zip(query_ids, q))}.values())
+    query_ids, q = query_ids[once], q[once]
     planes = np.random.default_rng(seed).standard_normal((trees, x.shape[1], BITS))
     weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
     order, low, high = [], [], []
@@ -98,9 +104,11 @@ def _search(data: pa.Table, wanted: pa.Table, k: int, trees: int, candidates: in
     enough = (high - low).sum(axis=0) >= min(candidates, trees * len(x))
     level = enough.argmax(axis=1)
 
+    lengths = np.linalg.norm(x, axis=1)
+    long = lengths > LONG * np.median(lengths)
     out_query, out_id, out_score = [], [], []
     for i in range(len(q)):
-        offered = np.zeros(len(x), bool)
+        offered = long.copy()
         for tree in range(trees):
             offered[order[tree][low[tree, i, level[i]]:high[tree, i, level[i]]]] = True
         offered &= ids != query_ids[i]

@@ -127,6 +127,23 @@ def test_nearest_vectors_against_brute_force(spark):
     assert hash_forest.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_nearest_vectors_of_uneven_length_and_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((4000, 32)) * np.exp(rng.standard_normal((4000, 1)))
+    once = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = once.union(once)
+    out = {}
+    for r in hash_forest.nearest(rows, rows.where("vec_id % 20 = 0"), k=10).collect():
+        out.setdefault(r.query_id, []).append(r.vec_id)
+    hits = 0
+    for q, found in out.items():
+        score = x @ x[q]
+        score[q] = -np.inf
+        assert len(found) == len(set(found)) == 10
+        hits += len(set(np.argsort(-score)[:10]) & set(found))
+    assert len(out) == 200 and hits >= 0.95 * 2000
+
+
 def labelled(spark, texts, y, name):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, label string")
     return docs, spark.createDataFrame([(i, int(v)) for i, v in enumerate(y) if i % 3], f"doc_id long, {name} int")
