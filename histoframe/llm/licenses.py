@@ -81,6 +81,8 @@ PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "genera
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 START, END = "\x01", "\x02"
+#: Detections that are compared with each other.
+CHUNK = 64
 
 
 def signature_rules() -> list[dict]:
@@ -129,11 +131,35 @@ def _detections(text: Column) -> Column:
     found = F.flatten(F.transform(hit, lambda r: F.transform(_places(text, r["pattern"]), lambda p: F.struct(
         p["first"].alias("first"), p["last"].alias("last"), r["label"].alias("label"),
         r["priority"].alias("priority"), r["sure"].alias("sure")))))
-    # Outranked: inside a detection of higher priority, or of the same priority and more words.
-    return let(found, lambda all_found: F.filter(all_found, lambda d: ~F.exists(all_found, lambda e: (
-        (e["first"] <= d["first"]) & (e["last"] >= d["last"])
-        & ((e["priority"] > d["priority"])
-           | ((e["priority"] == d["priority"]) & (e["last"] - e["first"] > d["last"] - d["first"])))))))
+    return let(F.array_sort(F.transform(found, lambda d: F.struct(
+        d["first"].alias("first"), (-d["last"]).alias("back"), (-d["priority"]).alias("rank"), d["label"].alias("label"),
+        d["sure"].alias("sure")))), _not_outranked)
+
+
+def _not_outranked(ordered: Column) -> Column:
+    """Detections that lie inside none of higher priority, nor inside a longer one of the same priority.
+
+    ``ordered`` by first word, longest first, highest priority first, so that only earlier ones can outrank a
+    detection. It is compared with those of its own chunk and, of all chunks before, with the one of each priority
+    that reaches furthest.
+    """
+    outranks = lambda e, d: (e["first"] <= d["first"]) & (e["back"] <= d["back"]) & (
+        (e["rank"] < d["rank"]) | ((e["rank"] == d["rank"]) & ((e["first"] < d["first"]) | (e["back"] < d["back"]))))
+    ranks = F.array(*[F.lit(-p) for p in sorted({rule["priority"] for rule in signature_rules()})])
+    furthest = lambda some: F.filter(F.transform(ranks, lambda rank: F.array_max(F.transform(
+        F.filter(some, lambda d: d["rank"] == rank),
+        lambda d: F.struct((-d["back"]).alias("last"), (-d["first"]).alias("before"), d.alias("d"))))["d"]), F.isnotnull)
+    chunks = F.transform(F.sequence(F.lit(0), (F.size(ordered) / CHUNK).cast("int")),
+                         lambda i: F.slice(ordered, i * CHUNK + 1, F.lit(CHUNK)))
+
+    def kept(own: Column, before: Column) -> Column:
+        return let(F.concat(before, own), lambda rivals: F.filter(own, lambda d: ~F.exists(rivals, lambda e: outranks(e, d))))
+
+    left = let(chunks, lambda parts: let(F.transform(parts, furthest), lambda reach: F.flatten(F.transform(
+        parts, lambda own, i: kept(own, furthest(F.flatten(F.slice(reach, F.lit(1), i))))))))
+    return F.transform(left, lambda d: F.struct(
+        d["first"].alias("first"), (-d["back"]).alias("last"), d["label"].alias("label"), (-d["rank"]).alias("priority"),
+        d["sure"].alias("sure")))
 
 
 def _phrase_places(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -121,6 +122,22 @@ def test_gate_passes_whatever_a_rule_matches(spark, monkeypatch):
     assert [r.doc_id for r in gated if not r.labels] == [texts.index("no terms here")]
 
 
+def test_outranked_detections_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "CHUNK", 4)
+    rng, rows = random.Random(6), []
+    for i in range(60):
+        firsts = [rng.randrange(25) for _ in range(i)]
+        rows.append((i, sorted((f, -(f + rng.randrange(9)), -rng.randint(1, 4), rng.choice("ab"), 0.5) for f in firsts)))
+    kind = "array<struct<first:int,back:int,rank:int,label:string,sure:double>>"
+    table = spark.createDataFrame(rows, f"id long, found {kind}")
+    out = {r.id: [(d.first, d.last, d.label, d.priority) for d in r.kept]
+           for r in table.select("id", licenses._not_outranked(F.col("found")).alias("kept")).collect()}
+    for i, found in rows:
+        all_found = [(first, -back, label, -rank) for first, back, rank, label, _ in found]
+        assert out[i] == [d for d in all_found if not any(
+            e[0] <= d[0] and e[1] >= d[1] and (e[3] > d[3] or e[3] == d[3] and e[1] - e[0] > d[1] - d[0]) for e in all_found)]
+
+
 def test_fingerprints_follow_edits(spark):
     words = [f"w{i * i % 1009}" for i in range(400)]
     swapped = words[200:] + words[:200]
