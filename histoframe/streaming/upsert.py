@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 def read_stream(spark: SparkSession, folder: str, schema: str, glob: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet landing in ``folder`` as a stream: files that match ``glob``, and all files in folders that match it."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def batch_writer(out: str, extra: Callable[[DataFrame, int], None] | None = None):

@@ -25,16 +25,20 @@ def arrivals(src_root: str, table: str, parts: int, seed: int) -> list[tuple[str
 
 
 def land(folder: str, files) -> None:
-    os.makedirs(folder, exist_ok=True)
     for name, tbl in files:
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
         pq.write_table(tbl, f"{folder}/{name}")
 
 
-def two_waves(tmp_path, src, tables, run):
-    """Deliver half the files, run; deliver the rest, run again on the same progress."""
+def two_waves(tmp_path, src, tables, run, in_folders: bool = False):
+    """Deliver half the files, run; deliver the rest, run again on the same progress.
+
+    With ``in_folders`` each table is a folder of part files, as Spark writes it.
+    """
     landing = str(tmp_path / "landing")
     out = str(tmp_path / "out")
-    files = [f for t in tables for f in arrivals(src, t, 6, seed=11)]
+    files = [(f"{t}.parquet/part-{name}" if in_folders else name, rows)
+             for t in tables for name, rows in arrivals(src, t, 6, seed=11)]
     random.Random(5).shuffle(files)
     land(landing, files[: len(files) // 2])
     run(landing, out)
@@ -76,3 +80,9 @@ def test_image_stream_decodes_each_file_once(spark, sf001, tmp_path):
     assert got.count() == want.count() == got.select("path").distinct().count()
     assert as_rows(got.select("path", "resized", "pixels").collect()) == \
         as_rows(want.select("path", "resized", "pixels").collect())
+
+
+def test_image_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    got = two_waves(tmp_path, sf0001, ["image_files"], lambda f, o: J.image_stream(spark, f, o), in_folders=True)
+    want = images.image_decode(spark, sf0001)
+    assert as_rows(got.select("path", "pixels").collect()) == as_rows(want.select("path", "pixels").collect())
