@@ -86,3 +86,8 @@ def test_image_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
     got = two_waves(tmp_path, sf0001, ["image_files"], lambda f, o: J.image_stream(spark, f, o), in_folders=True)
     want = images.image_decode(spark, sf0001)
     assert as_rows(got.select("path", "pixels").collect()) == as_rows(want.select("path", "pixels").collect())
+
+
+def test_history_stream_reads_a_table_of_part_files(spark, sf001, tmp_path):
+    got = two_waves(tmp_path, sf001, ["epoch_log"], lambda f, o: J.history_stream(spark, f, o), in_folders=True)
+    assert as_rows(got.collect()) == as_rows(history.history_compaction(spark, sf001).collect())
