@@ -91,3 +91,8 @@ def test_image_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
 def test_history_stream_reads_a_table_of_part_files(spark, sf001, tmp_path):
     got = two_waves(tmp_path, sf001, ["epoch_log"], lambda f, o: J.history_stream(spark, f, o), in_folders=True)
     assert as_rows(got.collect()) == as_rows(history.history_compaction(spark, sf001).collect())
+
+
+def test_score_stream_reads_a_table_of_part_files(spark, sf001, tmp_path):
+    got = two_waves(tmp_path, sf001, ["model_scores"], lambda f, o: J.score_stream(spark, f, o), in_folders=True)
+    assert as_rows(got.collect()) == as_rows(evaluation.macro_metrics(spark, sf001).collect())
