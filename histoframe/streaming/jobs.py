@@ -80,8 +80,8 @@ def label_stream(spark: SparkSession, folder: str, out: str, cell_types: DataFra
          .trigger(availableNow=True).start(f"{out}/quarantine"))
     q.awaitTermination()
     cur = U.current(spark, out, ["instance_id"])
-    landed = lambda schema, glob: spark.read.schema(schema).option("pathGlobFilter", glob).parquet(folder)
-    conflicting = (L.tag_cohorts(landed(T.CELL_LABELS, main_glob), landed(T.EXTRA_LABELS, extra_glob))
+    conflicting = (L.tag_cohorts(U.read_landed(spark, folder, T.CELL_LABELS, main_glob),
+                                 U.read_landed(spark, folder, T.EXTRA_LABELS, extra_glob))
                    .withColumn("reason", L.rejection_reason(F.col("cell_type"), F.col("is_cancerous"), F.col("source")))
                    .where("reason is null").withColumn("reason", F.lit("conflict"))
                    .join(cur.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("instance_id"), "instance_id", "left_semi")

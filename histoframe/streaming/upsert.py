@@ -16,6 +16,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, glob: str,
@@ -27,6 +28,16 @@ def read_stream(spark: SparkSession, folder: str, schema: str, glob: str,
     return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
+def read_landed(spark: SparkSession, folder: str, schema: str, glob: str) -> DataFrame:
+    """The rows that :func:`read_stream` would stream, as they are now; none if nothing has landed."""
+    try:
+        return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{glob}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def batch_writer(out: str, extra: Callable[[DataFrame, int], None] | None = None):
     """A ``foreachBatch`` function writing each batch's rows under its batch id."""
     def write(df: DataFrame, batch_id: int) -> None:

@@ -96,3 +96,18 @@ def test_history_stream_reads_a_table_of_part_files(spark, sf001, tmp_path):
 def test_score_stream_reads_a_table_of_part_files(spark, sf001, tmp_path):
     got = two_waves(tmp_path, sf001, ["model_scores"], lambda f, o: J.score_stream(spark, f, o), in_folders=True)
     assert as_rows(got.collect()) == as_rows(evaluation.macro_metrics(spark, sf001).collect())
+
+
+def test_label_stream_reads_tables_of_part_files(spark, sf001, tmp_path):
+    types, out = read_table(spark, sf001, "cell_types"), str(tmp_path / "out")
+    got = two_waves(tmp_path, sf001, ["cell_labels", "extra_labels"],
+                    lambda f, o: J.label_stream(spark, f, o, types), in_folders=True)
+    assert as_rows(got.collect()) == as_rows(labels.label_ingest(spark, sf001).collect())
+    want = labels.label_quarantine(spark, sf001)
+    assert as_rows(J.stream_quarantine(spark, out).select(*want.columns).collect()) == as_rows(want.collect())
+
+
+def test_label_stream_runs_without_extra_labels(spark, sf0001, tmp_path):
+    types = read_table(spark, sf0001, "cell_types")
+    got = two_waves(tmp_path, sf0001, ["cell_labels"], lambda f, o: J.label_stream(spark, f, o, types))
+    assert {r["source"] for r in got.select("source").distinct().collect()} == {"main"}
