@@ -24,3 +24,8 @@ def check_slices(found) -> None:
 
 def test_standardising():
     check_slices(images._standardise_batches([wide()], 0.5, 2.0, ["instance_id"]))
+
+
+def test_colour_jitter():
+    ones = {c: np.ones(ROWS) for c in ("epoch", "brightness", "contrast", "saturation")}
+    check_slices(augment._jitter_batches([wide(**ones, jitter_order=["bcs"] * ROWS)]))
