@@ -29,3 +29,7 @@ def test_standardising():
 def test_colour_jitter():
     ones = {c: np.ones(ROWS) for c in ("epoch", "brightness", "contrast", "saturation")}
     check_slices(augment._jitter_batches([wide(**ones, jitter_order=["bcs"] * ROWS)]))
+
+
+def test_rotation():
+    check_slices(augment._rotate_batches([wide(epoch=np.ones(ROWS), angle=np.full(ROWS, 10.0))]))
