@@ -33,3 +33,7 @@ def test_colour_jitter():
 
 def test_rotation():
     check_slices(augment._rotate_batches([wide(epoch=np.ones(ROWS), angle=np.full(ROWS, 10.0))]))
+
+
+def test_projection():
+    check_slices(features._project_batches([wide()], 0.5, np.ones((images.FEATURES, 2)), ["instance_id"]))
