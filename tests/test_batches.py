@@ -37,3 +37,7 @@ def test_rotation():
 
 def test_projection():
     check_slices(features._project_batches([wide()], 0.5, np.ones((images.FEATURES, 2)), ["instance_id"]))
+
+
+def test_kernel_features():
+    check_slices(models._rff_batches([wide()], images.FEATURES, 8, 0.1, 0, ["instance_id"]))
