@@ -41,3 +41,8 @@ def test_projection():
 
 def test_kernel_features():
     check_slices(models._rff_batches([wide()], images.FEATURES, 8, 0.1, 0, ["instance_id"]))
+
+
+def test_network_scores():
+    sizes = [images.FEATURES, 4, 2]
+    check_slices(networks._predict_batches([wide()], networks.flatten(networks.init_mlp(sizes, 0)), sizes, ["instance_id"], "x"))
