@@ -65,3 +65,13 @@ def test_training_goes_on_after_a_stop(spark, sf0001, monkeypatch):
     assert len(calls) == 9
     for a, b in zip(resumed, unbroken):
         assert a.train_loss == pytest.approx(b.train_loss, rel=1e-6) and a.val_f1 == pytest.approx(b.val_f1)
+
+
+def test_a_training_step_changes_weights_and_moments_in_place(monkeypatch):
+    monkeypatch.setattr(N, "ADAM_CHUNK", 7)
+    rng = np.random.default_rng(6)
+    p, g, m, v = rng.random((4, 5, 6))
+    m2, v2 = 0.9 * m + 0.1 * (g + 0.01 * p), 0.999 * v + 0.001 * (g + 0.01 * p) ** 2
+    want = p - 0.1 * 0.2 * p - 0.1 * (m2 / (1 - 0.9 ** 3)) / (np.sqrt(v2 / (1 - 0.999 ** 3)) + 1e-8)
+    N._adam_step(p, g, m, v, 3, 0.1, l2=0.01, decay=0.2)
+    assert np.allclose(p, want) and np.allclose(m, m2) and np.allclose(v, v2)
