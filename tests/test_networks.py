@@ -75,3 +75,12 @@ def test_a_training_step_changes_weights_and_moments_in_place(monkeypatch):
     want = p - 0.1 * 0.2 * p - 0.1 * (m2 / (1 - 0.9 ** 3)) / (np.sqrt(v2 / (1 - 0.999 ** 3)) + 1e-8)
     N._adam_step(p, g, m, v, 3, 0.1, l2=0.01, decay=0.2)
     assert np.allclose(p, want) and np.allclose(m, m2) and np.allclose(v, v2)
+
+
+def test_convolution_of_channel_last_images():
+    rng = np.random.default_rng(7)
+    x, w, b = rng.normal(size=(2, 5, 4, 3)), rng.normal(size=(6, 3, 3, 3)), rng.normal(size=6)
+    pad = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    want = [[[[(pad[i, r:r + 3, c:c + 3] * w[o].transpose(1, 2, 0)).sum() + b[o] for o in range(6)] for c in range(4)]
+             for r in range(5)] for i in range(2)]
+    assert np.allclose(N._conv3x3(x, w, b), want)
