@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from histoframe.operators import augment, features, images, models, networks
+from histoframe.session import ship_package
 
 ROWS = 1500
 
@@ -46,3 +48,11 @@ def test_kernel_features():
 def test_network_scores():
     sizes = [images.FEATURES, 4, 2]
     check_slices(networks._predict_batches([wide()], networks.flatten(networks.init_mlp(sizes, 0)), sizes, ["instance_id"], "x"))
+
+
+def test_python_gets_few_bytes_at_once(spark):
+    ship_package(spark)
+    rows = spark.range(0, 2000, 1, 1).select(F.array_repeat(F.lit(1.0), images.FEATURES).alias("x"))
+    sizes = [r.n for r in rows.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()]
+    assert sum(sizes) == 2000 and max(sizes) * images.FEATURES * 8 <= 5 << 20
