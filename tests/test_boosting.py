@@ -22,6 +22,7 @@ def test_histograms_are_the_sums_per_node_column_and_bin(monkeypatch, paired_row
 
 
 def test_a_level_adds_up_at_most_half_of_the_rows(monkeypatch):
+    monkeypatch.setattr(B, "PAIRED_ROWS", 1)
     rng = np.random.default_rng(4)
     x = rng.random((400, 6))
     seen, histograms = [], B._histograms
