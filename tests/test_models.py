@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from histoframe.operators import models as MD
+from histoframe.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +77,17 @@ def test_saved_winners_score_new_patches(spark, sf001, tmp_path):
     assert {(r.task, len(r.probability)) for r in rows} == {("binary", 2), ("multiclass", 4)}
     assert len(rows) == 2 * len({r.path for r in rows}) <= 2 * labels.orphan_image_files(spark, sf001).count()
     assert sorted(rows) == sorted(scored.collect())
+
+
+def test_standardised_input_is_computed_not_written(spark):
+    pixels = np.random.default_rng(5).random((12, 6)).astype(np.float32)
+    pixels[:, 2] = 0.25  # one position without any spread
+    rows = [(i, i, "main", "train" if i < 8 else "val", 1, 0, x.tolist()) for i, x in enumerate(pixels)]
+    cells = spark.createDataFrame(rows, "instance_id long, patient_id long, source string, split string, "
+                                        "is_cancerous int, cell_type int, features array<float>")
+    before = set(os.listdir(checkpoint_root(spark)))
+    got = np.array([r.z for r in MD.model_input(cells).orderBy("instance_id").collect()])
+    train = pixels[:8].astype(float)
+    std = train.std(axis=0)
+    assert np.allclose(got, (pixels - train.mean(axis=0)) / np.where(std < 1e-12, 1, std))
+    assert set(os.listdir(checkpoint_root(spark))) == before
