@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from histoframe.operators import models as MD
+from histoframe.plans import models
 from histoframe.session import checkpoint_root
 
 
@@ -91,3 +93,24 @@ def test_standardised_input_is_computed_not_written(spark):
     std = train.std(axis=0)
     assert np.allclose(got, (pixels - train.mean(axis=0)) / np.where(std < 1e-12, 1, std))
     assert set(os.listdir(checkpoint_root(spark))) == before
+
+
+@pytest.mark.parametrize("job", [models.cohort_transfer])
+def test_fits_of_many_rows_follow_one_another(spark, sf0001, monkeypatch, job):
+    running, most = [], []
+
+    def classify(inputs, family, tasks=("binary",), value=None):
+        running.append(1)
+        most.append(len(running))
+        time.sleep(0.5)
+        running.pop()
+        return inputs.where("split = 'test'").select(
+            "instance_id", F.lit(tasks[0]).alias("task"), "patient_id", "source", F.lit(1).alias("label"), F.lit(1).alias("prediction"))
+
+    monkeypatch.setattr(MD, "classify", classify)
+    monkeypatch.setattr(MD, "HELD_ROWS", 10)
+    assert job(spark, sf0001).count() and len(most) > 1 and max(most) == 1
+
+
+def test_small_fits_run_together():
+    assert [MD.at_once(5, rows) for rows in (0, 1000, MD.HELD_ROWS // 2, MD.HELD_ROWS, 10 * MD.HELD_ROWS)] == [5, 5, 2, 1, 1]
