@@ -95,7 +95,7 @@ def test_standardised_input_is_computed_not_written(spark):
     assert set(os.listdir(checkpoint_root(spark))) == before
 
 
-@pytest.mark.parametrize("job", [models.cohort_transfer])
+@pytest.mark.parametrize("job", [models.cohort_transfer, models.patient_cross_validation])
 def test_fits_of_many_rows_follow_one_another(spark, sf0001, monkeypatch, job):
     running, most = [], []
 
