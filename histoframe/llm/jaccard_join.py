@@ -7,8 +7,9 @@ head and asks for more matches before a pair is verified.
 
 Equal sets count once. Pairs are not listed within groups of copies: each set is first compared with the
 most central ones that it meets, and what that links is one component. Only pairs between components are then searched in
-full, so no link between components is missed. A set that would meet a large component too often, shingle by
-shingle, is compared with the bitmaps of its members in blocks, and only likely pairs become rows.
+full, so no link between components is missed. A set that would meet too many others around a large component,
+shingle by shingle, is compared with the bitmaps of its members, and of other such sets, in blocks. Only likely pairs
+become rows.
 
 Before two texts are brought together, bitmaps of their shingles are. Where these differ in more places than the
 sets may differ in shingles, the pair is dropped.
@@ -38,7 +39,7 @@ WINDOW = 1 << 21
 #: The most matches that a head may ask for, and what verifying a pair costs next to looking up a shingle.
 MOST_MATCHES = 32
 VERIFY_COST = 10.0
-#: Rows that a set may make with a component's members by shared shingles; beyond, they are compared in blocks.
+#: Rows that a set may make by the shingles of one main component; beyond, it is compared in blocks.
 BY_SHINGLE = 4096
 #: Sets on either side of a block.
 BLOCK = 2048
@@ -104,16 +105,20 @@ def _head(found: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's size and bitmap: a bit says whether an odd number of its shingles fall on it."""
+    """Each set's size and bitmap, once a task: a bit says whether an odd number of its shingles fall on it."""
+    seen: set[int] = set()
     for batch in batches:
         rows = []
-        for text in batch.column("text"):
+        for name, text in zip(batch.column("set").to_pylist(), batch.column("text")):
+            if name in seen:
+                continue
+            seen.add(name)
             found = shingles(text.as_py())
             bits = max(64, 1 << (BITS * len(found) - 1).bit_length())
             odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-            rows.append((len(found), np.packbits(odd.astype(bool), bitorder="little").tobytes()))
+            rows.append((name, len(found), np.packbits(odd.astype(bool), bitorder="little").tobytes()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("set"), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
+            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
             names=["set", "size", "bits"])
 
 
@@ -141,16 +146,16 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _maybe_similar_block(outside: pa.Table, inside: pa.Table) -> pa.Table:
-    """The likely pairs between two blocks of sets."""
+    """The likely pairs between two blocks of sets, without those that are in one component already."""
     a, b = [], []
-    members = inside["set"].to_numpy()
+    members, roots = inside["set"].to_numpy(), inside["root"].to_numpy()
     sizes, bits = inside["size"].to_numpy(), inside["bits"].to_pylist()
     lengths = np.array([len(v) for v in bits])
     for length in np.unique(lengths):
         own = np.flatnonzero(lengths == length)
         many = np.frombuffer(b"".join(bits[i] for i in own), np.uint8).reshape(len(own), length)
-        for name, size, x in zip(*(outside[c].to_pylist() for c in ("set", "size", "bits"))):
-            fits = (100 * size >= SIMILAR * sizes[own]) & (100 * sizes[own] >= SIMILAR * size)
+        for name, root, size, x in zip(*(outside[c].to_pylist() for c in ("set", "root", "size", "bits"))):
+            fits = (roots[own] != root) & (100 * size >= SIMILAR * sizes[own]) & (100 * sizes[own] >= SIMILAR * size)
             if fits.any():
                 fits[fits] = _near_bitmaps(size, np.frombuffer(x, np.uint8), sizes[own][fits], many[fits])
                 b.append(members[own[fits]])
@@ -220,11 +225,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     tried = stored(_with_hubs(postings), "pairs")
     links = stored(_verified(tried, members, texts), "links")
-    rest, likely = _between(postings, connected(links), members, texts)
+    grouped = connected(links)
+    rest, likely = _between(postings, grouped, members, texts)
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     likely = stored(likely.join(tried, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(stored(_verified(rest, members, texts), "links")).union(stored(_compared(likely, members, texts), "links"))
-    roots = connected(links).withColumnRenamed("node", "set")
+    links = stored(_verified(rest, members, texts), "links").union(stored(_compared(likely, members, texts), "links"))
+    roots = connected(grouped.toDF("a", "b").union(links)).withColumnRenamed("node", "set")
 
     placed = members.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     lowest = placed.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -249,17 +255,23 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _bitmaps_of(named: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    return stored(_texts_of(named, members, texts).mapInArrow(_bitmaps, "set long, size long, bits binary"), "bitmaps")
+    """``set, size, bits`` of the ``named`` sets; bitmaps are made where the texts lie, as they are far smaller."""
+    made = _first_texts(named, members, texts).mapInArrow(_bitmaps, "set long, size long, bits binary")
+    return stored(made.groupBy("set").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "bitmaps")
 
 
 def _texts_of(named: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``set, text`` of the ``named`` sets, by the first document of each."""
+    return _first_texts(named, members, texts).groupBy("set").agg(F.first("text").alias("text"))
+
+
+def _first_texts(named: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``set, text`` of the ``named`` sets, by the first document of each; as often as its row is repeated."""
     firsts = stored(members.join(named, "set").groupBy("set").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
                     .select("set", F.col("row.text_hash").alias("hash"), F.col("row.doc_id").alias("id")), "named")
     if firsts.count() <= BROADCAST_ROWS:  # else the texts are shuffled
         firsts = F.broadcast(firsts)
     same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    return texts.join(firsts, same).groupBy("set").agg(F.first("text").alias("text"))  # rows may be repeated
+    return texts.join(firsts, same).select("set", "text")
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -304,33 +316,37 @@ def _between(postings: DataFrame, grouped: DataFrame, members: DataFrame, texts:
     """
     held = postings.join(grouped.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     main = (held.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token")
-            .agg(F.count("*").alias("roots"), F.max_by(F.struct("root", "n"), "n").alias("main"))
-            .where("roots > 1").select("token", F.col("main.root").alias("main"), F.col("main.n").alias("in_main")))
+            .agg(F.count("*").alias("roots"), F.sum("n").alias("sets"), F.max_by("root", "n").alias("main"))
+            .where("roots > 1").drop("roots"))
     held = stored(held.join(main, "token"), "shingle-groups")
-    outside, inside = held.where("root != main"), held.where("root = main")
 
-    # Outside sets that would meet a main component too often. Those that share enough early shingles with it, as far
-    # as its smallest member and the fewest matches in it allow, are compared in blocks; the others can't be similar.
+    # Outside sets that would make too many rows around a main component. They are compared with one another in blocks,
+    # and so are those with its members that share enough early shingles with it, as far as its smallest member and the
+    # fewest matches in it allow; the others can't be similar to a member.
     sizes = held.select("root", "set", "size", "matches").distinct()
     bounds = sizes.groupBy(F.col("root").alias("main")).agg(
         F.count("*").alias("members"), F.min("size").alias("least_size"), F.min("matches").alias("least"))
     smallest = f"greatest(least_size, ceil({SIMILAR} * size / 100))"
-    often = stored(outside.groupBy("set", "main").agg(F.sum("in_main").alias("rows")).where(F.col("rows") > BY_SHINGLE)
-                   .select("set", "main"), "often-met")
+    often = stored(held.where("root != main").groupBy("set", "root", "main").agg(F.sum("sets").alias("rows"))
+                   .where(F.col("rows") > BY_SHINGLE).select("set", "root", "main"), "often-met")
     present = held.select("token", F.col("root").alias("main")).join(often.select("main").distinct(), "main", "left_semi").distinct()
-    whole = stored(often.join(held.drop("main", "in_main"), "set").join(present, ["token", "main"]).join(bounds, "main")
+    whole = stored(often.join(held.drop("root", "main", "sets"), "set").join(present, ["token", "main"]).join(bounds, "main")
                    .withColumn("least", F.least("least", "matches"))
                    .where(f"at < size + least - ceil({SIMILAR} * (size + {smallest}) / {100 + SIMILAR})")
-                   .groupBy("set", "main", "members", "least").agg(F.count("*").alias("shared"))
-                   .where("shared >= least").select("set", "main", "members"), "whole-groups")
-    likely = _in_blocks(whole, sizes.select(F.col("root").alias("main"), "set"), members, texts)
-
+                   .groupBy("set", "root", "main", "least").agg(F.count("*").alias("shared"))
+                   .where("shared >= least").select("set", "root", "main"), "whole-groups")
+    group = lambda rows, outside: rows.select(F.struct("main", F.lit(outside).alias("outside")).alias("group"), "set", "root")
+    component = sizes.select(F.col("root").alias("main"), "set", "root")
+    likely = _in_blocks(group(whole, False).union(group(often, True)),
+                        group(component, False).union(group(often, True)), members, texts)
+
+    marked = held.join(often.select("set", "main", F.lit(True).alias("often")), ["set", "main"], "left").withColumn(
+        "few", F.expr("root != main and often is null"))
     side = lambda rows, end: rows.select(*[F.col(c).alias(c if c == "token" else c + end)
-                                           for c in ("token", "set", "size", "matches", "at", "root")])
-    meets = _meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b")
-    few = outside.join(often, ["set", "main"], "left_anti")
-    shared = side(few, "_a").join(side(inside, "_b"), "token").where(meets).union(
-        side(outside, "_a").join(side(outside, "_b"), "token").where("root_a != root_b and set_a < set_b").where(meets))
+                                           for c in ("token", "set", "size", "matches", "at", "root", "few")])
+    shared = (side(marked.where("few"), "_a").join(side(marked, "_b"), "token")
+              .where("root_a != root_b and (set_a < set_b or not few_b)")
+              .where(_meets("size_a", "size_b", "at_a", "at_b", "matches_a", "matches_b")))
     # Either set of a pair may be the outside one, depending on the shingle.
     of_shingles = (shared.groupBy(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b"))
                    .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
@@ -338,20 +354,20 @@ def _between(postings: DataFrame, grouped: DataFrame, members: DataFrame, texts:
     return of_shingles, likely
 
 
-def _in_blocks(whole: DataFrame, grouped: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likely pairs of each set in ``whole`` (set, main, members) with the sets of its component ``main``.
+def _in_blocks(outside: DataFrame, inside: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely pairs of each set in ``outside`` with the sets of its group in ``inside`` (both: group, set, root).
 
     Both sides are cut into blocks, and each task takes one block of either.
     """
-    cuts = whole.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("rows"), F.ceil(F.first("members") / BLOCK).alias("columns"))
-    inside = grouped.join(cuts, "main")
-    outside = whole.select("set", "main").join(cuts, "main")
+    blocks = lambda rows, name: rows.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    cuts = blocks(outside, "rows").join(blocks(inside, "columns"), "group")
+    outside, inside = outside.join(cuts, "group"), inside.join(cuts, "group")
     bitmaps = _bitmaps_of(outside.select("set").union(inside.select("set")).distinct(), members, texts)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     part = lambda n: F.pmod(F.xxhash64("set"), F.col(n))
     again = bitmaps.select(*[F.col(c).alias(c) for c in bitmaps.columns])  # else both sides share column identities
-    outside = outside.select("set", "main", part("rows").alias("row"), every("columns").alias("column")).join(bitmaps, "set")
-    inside = inside.select("set", "main", part("columns").alias("column"), every("rows").alias("row")).join(again, "set")
-    block = ["main", "row", "column"]
+    outside = outside.select("set", "root", "group", part("rows").alias("row"), every("columns").alias("column")).join(bitmaps, "set")
+    inside = inside.select("set", "root", "group", part("columns").alias("column"), every("rows").alias("row")).join(again, "set")
+    block = ["group", "row", "column"]
     return (outside.groupBy(*block).cogroup(inside.groupBy(*block))
             .applyInArrow(_maybe_similar_block, "a long, b long").distinct())

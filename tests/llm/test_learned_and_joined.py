@@ -84,6 +84,31 @@ def test_similar_groups_in_a_large_group_of_edited_copies(spark, monkeypatch, by
         ((texts[i][0], n, lowest[root]) for i, (n, root) in want.items()), key=str)
 
 
+def test_sets_around_a_large_component_meet_in_blocks(spark, monkeypatch):
+    """Edited copies that are outside the largest component make no rows with each other by shared shingles."""
+    monkeypatch.setattr(jaccard_join, "BY_SHINGLE", 10)
+    between, found = jaccard_join._between, []
+
+    def counted(*tables):
+        by_shingle, in_blocks = between(*tables)
+        found.append((by_shingle.count(), in_blocks.count()))
+        return by_shingle, in_blocks
+
+    monkeypatch.setattr(jaccard_join, "_between", counted)
+    rng = random.Random(7)
+    base = prose(rng, 120).split()
+    texts = []
+    for i in range(200):
+        words = list(base)
+        for _ in range(i % 6):
+            words[rng.randrange(len(words))] = f"edit{i}x{rng.random()}"
+        texts.append(" ".join(words))
+    out = jaccard_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == groups(texts)
+    [(by_shingle, in_blocks)] = found
+    assert by_shingle == 0 and in_blocks > 0
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     a, b, c, d, e = (prose(rng, 60) for _ in range(5))
